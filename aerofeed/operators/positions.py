@@ -66,3 +66,23 @@ def first_per_group(df: DataFrame, group_cols: Sequence[str | Column], order_col
     """The first row of each group in ``order_cols`` order (ties broken arbitrarily)."""
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
+
+
+def number_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], bucket_col: str,
+                  out_col: str = "seq") -> DataFrame:
+    """1-based row number per group in ``order_cols`` order, computed block-wise.
+
+    ``bucket_col`` must be a non-decreasing function of the ordering (for example the
+    hour of a time column).  Rows are numbered inside ``(group, bucket)`` windows and
+    shifted by the number of rows in the group's earlier buckets, which come from one
+    count row per bucket; no window ever holds a whole group.
+    """
+    g = list(group_cols)
+    kb = [*g, bucket_col]
+    counts = df.groupBy(*kb).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*g).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)).cast("long")).drop("_n")
+    w = Window.partitionBy(*kb).orderBy(*order_cols)
+    return (df.join(starts, kb, "inner")
+            .withColumn(out_col, (F.col("_start") + F.row_number().over(w)).cast("long"))
+            .drop("_start"))
