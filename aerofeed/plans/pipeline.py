@@ -70,6 +70,16 @@ def feed_documents(snaps: DataFrame) -> DataFrame:
     return R.project_documents(judged, doc_id)
 
 
+def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected snapshot elements: snapshot_id, pos, reason and the element as JSON text.
+
+    The side table of the feed indexing job; with its documents it accounts for every
+    element of every usable envelope.
+    """
+    judged = feed_judged(snapshots(spark, data_dir)).filter(F.col("outcome") != S.ACCEPTED)
+    return judged.select("snapshot_id", "pos", F.col("outcome").alias("reason"), F.col("record_json").alias("element"))
+
+
 def feed_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validated documents built straight from snapshot elements, id ``snapshot_id#pos``."""
     return feed_documents(snapshots(spark, data_dir))

@@ -81,6 +81,9 @@ def test_feed_jobs_match_brute_force(spark, request, folder):
     assert same(got_out, outcomes), diff(got_out, outcomes)
     got_docs = pipeline.feed_to_index(spark, data_dir).collect()
     assert same(got_docs, docs), diff(got_docs, docs)
+    rejected = pipeline.feed_quarantine(spark, data_dir).collect()
+    assert len(rejected) + len(got_docs) == len(messages)
+    assert {r.reason for r in rejected} <= {S.MALFORMED, S.MISSING_FIELDS, S.TYPE_MISMATCH}
 
 
 # Hand-made payloads covering each rule; all made up for the test.
