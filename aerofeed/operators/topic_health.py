@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerofeed import schemas as S
+from aerofeed import session as SS
 from aerofeed.functions import json as J
 from aerofeed.functions import time as TM
 from aerofeed.operators import records as R
@@ -106,6 +107,9 @@ def ingest_lag(msgs: DataFrame) -> DataFrame:
     docs = accepted_documents(msgs, keep=("timestamp",)).filter(TM.plausible_epoch(F.col("updated")))
     lag = docs.select(TM.ts_hour(F.col("timestamp")).alias("hour"),
                       (TM.ts_seconds(F.col("timestamp")) - F.col("updated")).alias("lag"))
+    # Both the summary and the exact median read the lags; materialising these two small
+    # columns once is far cheaper than parsing every message a second time.
+    lag = SS.cut_lineage(lag)
     summary = lag.groupBy("hour").agg(
         F.count(F.lit(1)).alias("reports"), F.min("lag").alias("min_lag"),
         F.max("lag").alias("max_lag"), F.avg("lag").alias("avg_lag"))

@@ -50,8 +50,10 @@ def positions_as_of(idx: DataFrame, t: int) -> DataFrame:
 
 def stale_aircraft(idx: DataFrame, silence: int = 3600) -> DataFrame:
     """Aircraft whose last report was airborne and older than ``silence`` seconds at the end of the data."""
-    d = with_aircraft(idx.filter(TM.plausible_epoch(F.col("updated"))))
-    as_of = d.agg(F.max("updated")).first()[0]
+    plausible = idx.filter(TM.plausible_epoch(F.col("updated")))
+    # The end of the data is the latest plausible report time in the table, whatever its address.
+    as_of = plausible.agg(F.max("updated")).first()[0]
+    d = with_aircraft(plausible)
     if as_of is None:
         return d.select(F.col("hex_n").alias("hex"), F.col("doc_id").alias("last_doc_id"),
                         F.col("updated").alias("last_updated"),

@@ -40,7 +40,7 @@ WHERE rn = 1
 
 STALE_AIRCRAFT_SQL = f"""
 WITH d AS (SELECT {_n('hex')} AS hex, * EXCLUDE (hex) FROM flight_index WHERE {PLAUSIBLE} AND {_n('hex')} IS NOT NULL),
-data_end AS (SELECT max(updated) AS t FROM d),
+data_end AS (SELECT max(updated) AS t FROM flight_index WHERE {PLAUSIBLE}),
 last AS (SELECT *, row_number() OVER (PARTITION BY hex ORDER BY updated DESC, indexed_at DESC, doc_id DESC) AS rn FROM d)
 SELECT hex, doc_id AS last_doc_id, updated AS last_updated, (SELECT t FROM data_end) - updated AS silence_seconds
 FROM last WHERE rn = 1 AND lower(trim(status)) = 'en-route' AND updated < (SELECT t FROM data_end) - 3600
