@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerofeed import schemas as S
@@ -69,16 +69,25 @@ def registration_conflicts(idx: DataFrame) -> DataFrame:
 
 
 def first_of_copies(df: DataFrame, fields, order_cols, id_col: str = "doc_id") -> DataFrame:
-    """For rows equal in ``fields`` (NULL equal to NULL), map each non-first row to the first one's id."""
-    w = Window.partitionBy(*fields).orderBy(*order_cols)
-    return (df.withColumn("_first", F.first(id_col).over(w))
-            .filter(F.col(id_col) != F.col("_first"))
-            .select(id_col, F.col("_first").alias("first_" + id_col)))
+    """For rows equal in ``fields`` (NULL equal to NULL), map each non-first row to the first one's id.
+
+    The first row of each group (smallest ``order_cols``, then id) comes from a grouped
+    ``min`` with a map-side partial pass, so a group repeated millions of times is
+    reduced inside each task; only groups with copies are joined back, and the join on
+    a hot group is the kind AQE splits.
+    """
+    first = F.min(F.struct(*[F.col(c) for c in order_cols], F.col(id_col).alias("_id")))
+    groups = (df.groupBy(*fields).agg(first.alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .filter(F.col("_n") > 1).select(*fields, F.col("_first._id").alias("_first_id")))
+    cond = [F.col("d." + f).eqNullSafe(F.col("g." + f)) for f in fields]
+    joined = df.alias("d").join(groups.alias("g"), cond, "inner")
+    return (joined.filter(F.col("d." + id_col) != F.col("g._first_id"))
+            .select(F.col("d." + id_col).alias(id_col), F.col("g._first_id").alias("first_" + id_col)))
 
 
 def index_duplicates(idx: DataFrame) -> DataFrame:
     """Documents repeating another document's 20 fields, pointing to the earliest indexed copy."""
-    return first_of_copies(idx, list(S.RECORD_FIELDS), ["indexed_at", "doc_id"])
+    return first_of_copies(idx, list(S.RECORD_FIELDS), ["indexed_at"])
 
 
 def index_lag(idx: DataFrame, late_after: float = 600.0) -> DataFrame:
@@ -100,10 +109,7 @@ def repeated_snapshots(snaps: DataFrame) -> DataFrame:
     d = (snaps.filter(F.length("body") > 0)
          .select("snapshot_id", "polled_at", F.sha2(F.col("body"), 256).alias("_h"),
                  F.length("body").alias("_len")))
-    w = Window.partitionBy("_h", "_len").orderBy("polled_at", "snapshot_id")
-    return (d.withColumn("first_snapshot_id", F.first("snapshot_id").over(w))
-            .filter(F.col("snapshot_id") != F.col("first_snapshot_id"))
-            .select("snapshot_id", "first_snapshot_id"))
+    return first_of_copies(d, ["_h", "_len"], ["polled_at"], "snapshot_id")
 
 
 def poll_gaps(summary: DataFrame, limit: float = 300.0) -> DataFrame:

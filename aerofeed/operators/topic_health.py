@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerofeed import schemas as S
@@ -132,11 +132,10 @@ def repeated_records(msgs: DataFrame) -> DataFrame:
     Copies have all 20 fields equal (NULL equals NULL); the first is the one with the
     smallest (message time, partition, offset).
     """
+    from aerofeed.operators.quality import first_of_copies
+
     docs = accepted_documents(msgs, keep=("timestamp", "partition", "offset"))
-    w = Window.partitionBy(*S.RECORD_FIELDS).orderBy("timestamp", "partition", "offset")
-    return (docs.withColumn("first_doc_id", F.first("doc_id").over(w))
-            .filter(F.col("doc_id") != F.col("first_doc_id"))
-            .select("doc_id", "first_doc_id"))
+    return first_of_copies(docs, list(S.RECORD_FIELDS), ["timestamp", "partition", "offset"])
 
 
 def with_row_index(msgs: DataFrame, block_size: int = 1_000_000) -> DataFrame:
