@@ -135,16 +135,21 @@ def quarantine(df: DataFrame, keep: Sequence[str] = ("topic", "partition", "offs
 def parse_envelope(df: DataFrame, body: str = "body") -> DataFrame:
     """Add ``response`` (array of VARIANT, NULL for a bad envelope) and ``status``.
 
-    A usable envelope is exactly one JSON object whose ``response`` key holds an array.
-    Other top-level keys are ignored.
+    A usable envelope is exactly one JSON object whose ``response`` key holds an array;
+    other top-level keys are ignored.  The verdict comes from the strict parse; the
+    elements are then taken with ``from_json`` into ``array<variant>``, which Spark
+    builds element by element (much cheaper to explode than a cast of the whole
+    document).
     """
     df = J.prepare(df)
     text = F.col(body)
     parsed = J.with_single_json_value(df, text, "_env", guard=J.starts_as_object(text))
-    response = F.try_variant_get(F.col("_env"), "$.response", "array<variant>")
+    ok = F.try_variant_get(F.col("_env"), "$.response", "array<variant>").isNotNull()
+    elements = F.from_json(text, "response array<variant>").getField("response")
     return (
-        parsed.withColumn("response", response).drop("_env")
-        .withColumn("status", F.when(F.col("response").isNotNull(), F.lit("ok")).otherwise(F.lit("bad_envelope")))
+        parsed.withColumn("status", F.when(ok, F.lit("ok")).otherwise(F.lit("bad_envelope")))
+        .withColumn("response", F.when(F.col("status") == "ok", elements))
+        .drop("_env")
     )
 
 

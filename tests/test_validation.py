@@ -161,6 +161,7 @@ def test_envelope_edge_cases(spark):
         ("", "bad_envelope", 0),
         ('{"terms": "x",\n "response": [{"hex": "1"}, "{not json", 5, null]}', "ok", 4),
         ('{"response": [1]} {"response": [2]}', "bad_envelope", 0),
+        ('{"response": [{"hex": "1", "hex": "2"}, {"a": [1, {"b": null}]}]}', "ok", 2),
     ]
     df = spark.createDataFrame([(f"s{i}", b) for i, (b, _, _) in enumerate(bodies)], "snapshot_id string, body string")
     df = df.withColumn("polled_at", F.current_timestamp())
@@ -169,3 +170,5 @@ def test_envelope_edge_cases(spark):
         assert got[f"s{i}"] == (status, n)
     exploded = R.explode_records(df).filter("snapshot_id = 's6'").orderBy("pos").collect()
     assert [json.loads(r.record_json) for r in exploded] == [{"hex": "1"}, "{not json", 5, None]
+    repeated = R.explode_records(df).filter("snapshot_id = 's8'").orderBy("pos").collect()
+    assert [json.loads(r.record_json) for r in repeated] == [{"hex": "2"}, {"a": [1, {"b": None}]}]
