@@ -70,16 +70,18 @@ def sessions(df: DataFrame, key_cols: Sequence[str], time_col: str, gap: int, bu
              count_col: str | None = None) -> DataFrame:
     """Split each key's times into sessions separated by more than ``gap``.
 
-    ``df`` holds one row per ``(key, time)`` with an optional ``count_col`` weight (rows
-    of equal time are pre-aggregated by the caller, which bounds a bucket of width
-    ``bucket_width`` seconds to that many rows whatever the key's volume).  Returns one
+    ``df`` holds ``(key, time)`` rows with an optional ``count_col`` weight.  Rows of
+    equal time are summed first (a partial aggregate), which bounds a bucket of width
+    ``bucket_width`` seconds to that many rows whatever the key's volume.  Returns one
     row per session: ``key_cols``, ``session_no`` (from 1 in time order), ``start``,
     ``end`` and ``rows`` (the summed weight).
     """
     keys = list(key_cols)
     weight = F.col(count_col) if count_col else F.lit(1).cast("long")
-    base = df.select(*keys, F.col(time_col).alias("_t"), weight.alias("_w")) \
-        .withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_width)).cast("long"))
+    # Equal times always share a session; collapsing them first makes the order strict,
+    # so the pairing and the running count below agree on it.
+    base = (df.groupBy(*keys, F.col(time_col).alias("_t")).agg(F.sum(weight).alias("_w"))
+            .withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_width)).cast("long")))
     paired = with_previous(base, keys, ["_t"], ["_t"], "_bucket", prefix="_p")
     starts = paired.withColumn("_start", F.col("_p_t").isNull() | (F.col("_t") - F.col("_p_t") > F.lit(gap)))
     # Session number = number of session starts at or before the row, per key.  Count the

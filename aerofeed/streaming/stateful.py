@@ -48,9 +48,14 @@ def start_upserts(updates: DataFrame, out_dir: str, trigger: dict | None = None)
     table = os.path.join(out_dir, "table")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        I.write_part(batch.withColumn("_batch", F.lit(int(batch_id)).cast("long")), table, I.batch_part(batch_id))
+        # Persist first: a second action on the batch would run the stateful plan again.
+        rows = batch.persist()
+        try:
+            if not rows.isEmpty():
+                I.write_part(rows.withColumn("_batch", F.lit(int(batch_id)).cast("long")), table,
+                             I.batch_part(batch_id))
+        finally:
+            rows.unpersist()
 
     return (updates.writeStream.outputMode("update").foreachBatch(write)
             .option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
