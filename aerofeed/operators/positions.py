@@ -86,3 +86,18 @@ def number_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence
     return (df.join(starts, kb, "inner")
             .withColumn(out_col, (F.col("_start") + F.row_number().over(w)).cast("long"))
             .drop("_start"))
+
+
+def first_per_batch(df: DataFrame, order_cols: Sequence[str], batch_col: str | None = None) -> DataFrame:
+    """The first row of each batch in ``order_cols`` order; without ``batch_col``, of the whole frame.
+
+    With a batch column this is a grouped ``min`` over a struct led by the order
+    columns (map-side partial aggregation, one row per batch and task before the
+    shuffle); without one it is a top-1 (``TakeOrderedAndProject``).  An empty input
+    gives no row.
+    """
+    if batch_col is None:
+        return df.orderBy(*order_cols).limit(1)
+    others = [c for c in df.columns if c not in (*order_cols, batch_col)]
+    first = F.min(F.struct(*[F.col(c) for c in (*order_cols, *others)]))
+    return df.groupBy(batch_col).agg(first.alias("_first")).select(batch_col, "_first.*")

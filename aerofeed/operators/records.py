@@ -110,6 +110,30 @@ def classify_variants(df: DataFrame, element: str = "element") -> DataFrame:
     return judge(df, element, J.is_object(F.col(element)), drop_rec=False)
 
 
+def parse_records(df: DataFrame, value_col: str = "value") -> DataFrame:
+    """Typed record fields of message payloads, with ``outcome`` telling whether they are valid."""
+    return classify_messages(df, value_col)
+
+
+def validate_records(df: DataFrame, on_error: str = "quarantine", value_col: str = "value") -> DataFrame:
+    """Judged messages; with ``on_error="fail"`` the first rejected message fails the job.
+
+    ``"quarantine"`` (the default) keeps every row with its ``outcome`` so the caller can
+    split documents from rejects; ``"drop"`` keeps only accepted rows.
+    """
+    judged = classify_messages(df, value_col)
+    if on_error == "quarantine":
+        return judged
+    if on_error == "drop":
+        return judged.filter(F.col("outcome") == S.ACCEPTED)
+    if on_error == "fail":
+        check = F.when(F.col("outcome") != S.ACCEPTED,
+                       F.raise_error(F.concat(F.lit("rejected message: "), F.col("outcome"))))
+        # The check is evaluated as a filter, so the optimizer cannot prune it away.
+        return judged.select("*", check.alias("_check")).filter(F.col("_check").isNull()).drop("_check")
+    raise ValueError("on_error must be 'quarantine', 'drop' or 'fail'")
+
+
 def project_documents(df: DataFrame, id_col: Column | str, fields: Iterable[str] = S.RECORD_FIELDS,
                       keep: Sequence[str] = ()) -> DataFrame:
     """Keep the document id, ``keep`` columns and the record fields, in document order."""

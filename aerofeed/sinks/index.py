@@ -106,3 +106,24 @@ def read_documents(spark: SparkSession, table_path: str, schema: T.StructType =
     """
     full = T.StructType(list(schema.fields) + [T.StructField("part", T.StringType(), True)])
     return spark.read.schema(full).parquet(table_path).drop("part").dropDuplicates([key])
+
+
+def write_index(docs: DataFrame, target: str, batch_id: int | str | None = None, fmt: str = "parquet",
+                index: str = S.INDEX, options: dict | None = None) -> None:
+    """Write documents keyed by ``doc_id`` to the index.
+
+    * ``fmt="parquet"``: ``target`` is a table folder; the documents replace the folder
+      of ``batch_id`` (a micro-batch id or a name such as ``backfill-...``).
+    * ``fmt="bulk"``: ``target`` is a folder; the ``_bulk`` body is saved as text.
+    * ``fmt="elasticsearch"``: ``target`` is the server URL; the body is posted from each
+      partition in bounded requests (``options`` go to :func:`send_bulk`).
+    """
+    if fmt == "parquet":
+        part = batch_part(batch_id) if isinstance(batch_id, int) else str(batch_id or "batch")
+        write_part(docs, target, part)
+    elif fmt == "bulk":
+        save_bulk_text(bulk_lines(docs, index), target)
+    elif fmt == "elasticsearch":
+        send_bulk(bulk_lines(docs, index), target, **dict(options or {}))
+    else:
+        raise ValueError(f"unknown index format {fmt!r}")
