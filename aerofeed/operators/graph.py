@@ -31,7 +31,7 @@ SINK = "\u0000dangling"
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 400,
-             rounds_per_action: int = 10) -> DataFrame:
+             rounds_per_action: int = 5) -> DataFrame:
     """Weighted PageRank; dangling nodes spread their rank evenly.  Returns ``node``, ``rank``.
 
     rank(v) = (1 - d) / N + d * sum_{u -> v} rank(u) * w(u, v) / out(u) + d * dangling / N
@@ -55,23 +55,25 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
                 .select(F.col("node").alias("src"), F.lit(SINK).alias("dst"), F.lit(1.0).alias("p")))
     spread = nodes.select(F.lit(SINK).alias("src"), F.col("node").alias("dst"), F.lit(1.0 / n).alias("p"))
     trans = SS.cut_lineage(real.unionByName(dangling).unionByName(spread))
-    targets = SS.cut_lineage(nodes.select("node", F.lit(True).alias("_real"))
-                             .unionByName(nodes.sparkSession.range(1).select(F.lit(SINK).alias("node"),
-                                                                             F.lit(False).alias("_real"))))
+    # Every node (and the sink) contributes a zero, so nodes without in-edges keep a row.
+    zeros = SS.cut_lineage(nodes.select(F.col("node").alias("dst"), F.lit(0.0).alias("_c")).unionByName(
+        nodes.sparkSession.range(1).select(F.lit(SINK).alias("dst"), F.lit(0.0).alias("_c"))))
     start_sink = float(dangling.count()) / n
-    ranks = SS.cut_lineage(targets.select(
-        "node", F.when(F.col("_real"), F.lit(1.0 / n)).otherwise(F.lit(start_sink)).alias("rank")))
+    ranks = SS.cut_lineage(zeros.select(
+        F.col("dst").alias("node"),
+        F.when(F.col("dst") == SINK, F.lit(start_sink)).otherwise(F.lit(1.0 / n)).alias("rank")))
     base = (1.0 - damping) / n
     done = 0
     while done < max_iter:
         current = ranks
         for _ in range(rounds_per_action):
-            flow = (trans.join(current.select(F.col("node").alias("src"), "rank"), "src")
-                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("p")).alias("_in")))
-            current = (targets.join(flow.withColumnRenamed("dst", "node"), "node", "left")
-                       .select("node", F.when(F.col("_real"), F.lit(base) + F.lit(damping)
-                                              * F.coalesce(F.col("_in"), F.lit(0.0)))
-                               .otherwise(F.coalesce(F.col("_in"), F.lit(0.0))).alias("rank")))
+            contrib = (trans.join(current.select(F.col("node").alias("src"), "rank"), "src")
+                       .select("dst", (F.col("rank") * F.col("p")).alias("_c")))
+            flow = contrib.unionByName(zeros).groupBy("dst").agg(F.sum("_c").alias("_in"))
+            current = flow.select(
+                F.col("dst").alias("node"),
+                F.when(F.col("dst") == SINK, F.col("_in"))
+                .otherwise(F.lit(base) + F.lit(damping) * F.col("_in")).alias("rank"))
         done += rounds_per_action
         current = SS.cut_lineage(current)
         delta = (current.join(ranks.withColumnRenamed("rank", "_old"), "node").filter(F.col("node") != SINK)
