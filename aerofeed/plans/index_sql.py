@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the index and snapshot jobs return.
+"""Plain SQL (DuckDB dialect) stating what the index and snapshot jobs return.
 
 Each constant is a plain, single-machine formulation of one job over the tables
 ``flight_index`` and ``feed_snapshots``; the tests run it with DuckDB on small data and
@@ -262,7 +262,7 @@ WITH c AS (SELECT dep, arr, count(*) AS n FROM ({_ROUTES}) GROUP BY dep, arr)
 SELECT dep, arr, CAST(n AS DOUBLE) AS reports_est FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
 """
 
-#: Job name -> reference SQL.
+#: Job name -> SQL statement of its result.
 INDEX_SQL = {
     "latest_position": LATEST_POSITION_SQL,
     "positions_as_of": POSITIONS_AS_OF_SQL,

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the topic reports that need no JSON parsing.
+"""Plain SQL (DuckDB dialect) stating what the topic reports that need no JSON parsing return.
 
 Each constant states what one job returns over ``flight_messages``; the tests run it
 with DuckDB on small data and compare the rows with the Spark job.
@@ -59,7 +59,7 @@ SELECT key, value, topic, "partition", "offset", "timestamp", timestampType,
 FROM ({_DISTINCT})
 """
 
-#: Job name -> reference SQL.
+#: Job name -> SQL statement of its result.
 PIPELINE_SQL = {
     "delivery_report": DELIVERY_REPORT_SQL,
     "delivery_summary": DELIVERY_SUMMARY_SQL,

@@ -1,4 +1,4 @@
-"""Comparing result rows from Spark and from reference SQL as multisets."""
+"""Comparing result rows from Spark and from SQL statements as multisets."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ def diff(left, right, limit: int = 5) -> str:
     a, b = normalise(left), normalise(right)
     only_a = list((a - b).elements())[:limit]
     only_b = list((b - a).elements())[:limit]
-    return f"only in spark ({sum((a - b).values())}): {only_a}\nonly in reference ({sum((b - a).values())}): {only_b}"
+    return f"only in spark ({sum((a - b).values())}): {only_a}\nonly in sql ({sum((b - a).values())}): {only_b}"
 
 
 def same(left, right) -> bool:

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL, run with DuckDB on the same tables."""
+"""Each job against a plain SQL statement of its result, run with DuckDB on the same tables."""
 
 import os
 
@@ -26,7 +26,7 @@ def duck(data_dir: str, sql: str):
 
 @pytest.mark.parametrize("name", sorted(SQL))
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, folder, name):
+def test_matches_sql_statement(spark, request, folder, name):
     data_dir = request.getfixturevalue(folder)
     got = JOBS[name](spark, data_dir).collect()
     want = duck(data_dir, SQL[name])

@@ -1,4 +1,4 @@
-"""Topic jobs without reference SQL, against plain-Python versions and their laws."""
+"""Topic jobs without an SQL statement, against plain-Python versions and their laws."""
 
 import collections
 import datetime as dt
