@@ -35,6 +35,18 @@ from aerofeed.sinks import index as I
 TRIGGER_INTERVAL = "30 seconds"
 
 
+def spread(messages: DataFrame, partitions: int | None) -> DataFrame:
+    """Hash-distribute messages by position before parsing, when the source gives too few splits.
+
+    A landed copy stored as one unsplittable file (or a topic with few partitions)
+    would otherwise parse every message of a batch in one task.  Hashing on the message
+    position is deterministic, so a replayed batch is split the same way.
+    """
+    if not partitions:
+        return messages
+    return messages.repartition(int(partitions), "topic", "partition", "offset")
+
+
 def accepted_stream(messages: DataFrame, watermark: str | None = None) -> DataFrame:
     """Judged stream of accepted messages with their position columns and typed fields."""
     if watermark:
