@@ -91,27 +91,38 @@ def kind_is_null(k: Column) -> Column:
     return k == "VOID"
 
 
-def kind_is_integer(k: Column) -> Column:
-    return k == "BIGINT"
+#: SQL conditions on a field's type name (``{k}`` is the column holding it).
+_NUMBER_SQL = "({k} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR {k} LIKE 'DECIMAL%')"
+_ALLOWED_SQL = {
+    "number": "({k} = 'VOID' OR " + _NUMBER_SQL + ")",
+    "integer": "({k} = 'VOID' OR {k} = 'BIGINT')",
+    "text": "({k} = 'VOID' OR {k} = 'STRING' OR " + _NUMBER_SQL + ")",
+}
 
 
-def kind_is_number(k: Column) -> Column:
-    return k.isin("BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL")
+def kind_allowed_sql(name: str, k: str) -> str:
+    """SQL condition: a non-absent field of type name ``k`` is acceptable for record field ``name``.
 
-
-def kind_is_string(k: Column) -> Column:
-    return k == "STRING"
-
-
-def kind_allowed(name: str, k: Column) -> Column:
-    """Whether a non-absent field of kind ``k`` is acceptable for record field ``name``."""
+    Numbers for position and motion, an integer token for ``updated``, text or a number
+    for the codes; JSON null (``VOID``) always passes.
+    """
     if name in S.NUMBER_FIELDS:
-        ok = kind_is_number(k)
+        form = "number"
     elif name in S.INTEGER_FIELDS:
-        ok = kind_is_integer(k)
+        form = "integer"
     else:
-        ok = kind_is_string(k) | kind_is_number(k)
-    return kind_is_null(k) | ok
+        form = "text"
+    return _ALLOWED_SQL[form].format(k=k)
+
+
+def kind_sql(rec: str, name: str) -> str:
+    """SQL for the type name of field ``name`` of VARIANT column ``rec`` (NULL when absent)."""
+    return f"schema_of_variant(variant_get({rec}, '$.{name}', 'variant'))"
+
+
+def typed_field_sql(rec: str, name: str) -> str:
+    """SQL for field ``name`` of VARIANT column ``rec`` as its document type."""
+    return f"try_variant_get({rec}, '$.{name}', '{S.field_type(name).simpleString()}')"
 
 
 def is_object(v: Column) -> Column:

@@ -54,32 +54,27 @@ def judge(df: DataFrame, rec: str = "_rec", well_formed: Column | None = None,
     order: malformed, then a missing key, then a wrongly typed non-null value.
 
     The work is split over projections so the optimizer keeps the parsed value and each
-    field's type name as computed columns instead of repeating them in every check.
+    field's type name as computed columns instead of repeating them in every check.  The
+    expressions are written as SQL text: Spark parses them once, instead of the client
+    assembling hundreds of column objects.
     """
     J.prepare(df)
     r = F.col(rec)
     ok = r.isNotNull() if well_formed is None else (r.isNotNull() & F.coalesce(well_formed, F.lit(False)))
-    kinds = [J.schema_kind(J.field(r, f)).alias("_k_" + f) for f in S.RECORD_FIELDS]
-    staged = df.select("*", ok.alias("_ok"), *kinds)
-    missing = F.lit(False)
-    mismatch = F.lit(False)
-    for f in S.RECORD_FIELDS:
-        k = F.col("_k_" + f)
-        missing = missing | k.isNull()
-        mismatch = mismatch | ~J.kind_allowed(f, k)
-    outcome = (
-        F.when(~F.col("_ok"), F.lit(S.MALFORMED))
-        .when(missing, F.lit(S.MISSING_FIELDS))
-        .when(mismatch, F.lit(S.TYPE_MISMATCH))
-        .otherwise(F.lit(S.ACCEPTED))
-    )
-    staged = staged.withColumn("_outcome", outcome).drop("_ok", *["_k_" + f for f in S.RECORD_FIELDS])
-    accepted = F.col("_outcome") == S.ACCEPTED
-    typed = [F.when(accepted, J.typed_field(r, f)).alias(f) for f in S.RECORD_FIELDS]
+    kinds = [f"{J.kind_sql(rec, f)} AS _k_{f}" for f in S.RECORD_FIELDS]
+    staged = df.withColumn("_ok", ok).selectExpr("*", *kinds)
+    missing = " OR ".join(f"_k_{f} IS NULL" for f in S.RECORD_FIELDS)
+    mismatch = " OR ".join(f"NOT {J.kind_allowed_sql(f, '_k_' + f)}" for f in S.RECORD_FIELDS)
+    outcome = (f"CASE WHEN NOT _ok THEN '{S.MALFORMED}' WHEN {missing} THEN '{S.MISSING_FIELDS}' "
+               f"WHEN {mismatch} THEN '{S.TYPE_MISMATCH}' ELSE '{S.ACCEPTED}' END AS _outcome")
     keep = [c for c in df.columns if not (drop_rec and c == rec)]
+    staged = staged.selectExpr(*[f"`{c}`" for c in df.columns], outcome)
+    typed = ", ".join(f"'{f}', CASE WHEN _outcome = '{S.ACCEPTED}' THEN {J.typed_field_sql(rec, f)} END"
+                      for f in S.RECORD_FIELDS)
     # The verdict comes out of a one-row generator: a later filter on ``outcome`` then
     # stays above it, instead of being pushed down with the parse inlined into it.
-    return staged.select(*keep, F.inline(F.array(F.struct(F.col("_outcome").alias("outcome"), *typed))))
+    return staged.selectExpr(*[f"`{c}`" for c in keep],
+                             f"inline(array(named_struct('outcome', _outcome, {typed})))")
 
 
 def classify_text(df: DataFrame, text: Column, ok_bytes: Column | None = None) -> DataFrame:

@@ -84,7 +84,7 @@ def field_presence(msgs: DataFrame) -> DataFrame:
     """Per record field: how many JSON-object messages omit it and how many send it as null."""
     objs = _objects(msgs)
     aggs = [F.count(F.lit(1)).alias("objects")]
-    kinds = objs.select(*[J.schema_kind(J.field(F.col("rec"), f)).alias("_k_" + f) for f in S.RECORD_FIELDS])
+    kinds = objs.selectExpr(*[f"{J.kind_sql('rec', f)} AS _k_{f}" for f in S.RECORD_FIELDS])
     for f in S.RECORD_FIELDS:
         k = F.col("_k_" + f)
         aggs.append(F.sum(k.isNull().cast("long")).alias(f"m_{f}"))
