@@ -100,9 +100,14 @@ def classify_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     return classify_text(df, text, F.is_valid_utf8(text))
 
 
-def classify_variants(df: DataFrame, element: str = "element") -> DataFrame:
-    """Judge already-parsed JSON values (for example feed array elements) by the message rules."""
-    return judge(df, element, J.is_object(F.col(element)), drop_rec=False)
+def classify_variants(df: DataFrame, element: str = "element", json_col: str | None = None) -> DataFrame:
+    """Judge already-parsed JSON values (for example feed array elements) by the message rules.
+
+    With ``json_col`` (the value's JSON text, as :func:`explode_records` provides) the
+    object test is a look at its first character instead of a type walk of the value.
+    """
+    is_obj = F.col(json_col).startswith("{") if json_col else J.is_object(F.col(element))
+    return judge(df, element, is_obj, drop_rec=False)
 
 
 def parse_records(df: DataFrame, value_col: str = "value") -> DataFrame:

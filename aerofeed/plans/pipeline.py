@@ -25,7 +25,16 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_snapshots(spark, table_path(data_dir, "feed_snapshots"))
+    """Landed snapshots; a table stored as one unsplittable file is spread over the cores.
+
+    Each poll body is tens of kilobytes and is parsed and unnested per row, so a
+    one-task scan would do all of that work in one task.
+    """
+    path = table_path(data_dir, "feed_snapshots")
+    snaps = read_snapshots(spark, path)
+    if os.path.isfile(path):
+        snaps = snaps.repartition(spark.sparkContext.defaultParallelism, "snapshot_id")
+    return snaps
 
 
 def index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +62,7 @@ def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_judged(snaps: DataFrame) -> DataFrame:
     """Feed elements judged by the message rules, with ``snapshot_id`` and ``pos``."""
-    return R.classify_variants(R.explode_records(snaps))
+    return R.classify_variants(R.explode_records(snaps), json_col="record_json")
 
 
 def feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
