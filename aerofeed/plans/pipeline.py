@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from aerofeed import schemas as S
 from aerofeed import session as SS
-from aerofeed.functions import time as TM
 from aerofeed.operators import records as R
 from aerofeed.operators import topic_health as H
 from aerofeed.sinks import index as I

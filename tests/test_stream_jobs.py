@@ -2,7 +2,6 @@
 
 import collections
 import datetime as dt
-import math
 import os
 
 import pyarrow.parquet as pq
