@@ -52,39 +52,59 @@ def hourly_throughput(msgs: DataFrame) -> DataFrame:
 
 
 def message_outcomes(msgs: DataFrame) -> DataFrame:
-    """Outcome of each distinct message: accepted or the first reason to reject it."""
-    return R.classify_messages(R.distinct_messages(msgs)).select("topic", "partition", "offset", "outcome")
+    """Outcome of each distinct message: accepted or the first reason to reject it.
+
+    Payloads are judged where they are read and only (position, outcome) rows are
+    de-duplicated: copies of a message are equal, so they get equal outcomes, and the
+    shuffle carries a few dozen bytes per message instead of the payload.
+    """
+    return R.classify_messages(msgs).select("topic", "partition", "offset", "outcome").distinct()
+
+
+def accepted_positions(msgs: DataFrame) -> DataFrame:
+    """``doc_id``, topic and partition of every distinct accepted message (judged before de-duplication)."""
+    return (message_outcomes(msgs).filter(F.col("outcome") == S.ACCEPTED)
+            .select(R.message_doc_id().alias("doc_id"), "topic", "partition"))
 
 
 def reject_reason_counts(msgs: DataFrame) -> DataFrame:
-    """Messages per UTC hour and outcome."""
-    judged = R.classify_messages(R.distinct_messages(msgs))
-    return judged.groupBy(TM.ts_hour(F.col("timestamp")).alias("hour"), "outcome").agg(
-        F.count(F.lit(1)).alias("messages"))
+    """Messages per UTC hour and outcome (judged before de-duplication, like :func:`message_outcomes`)."""
+    judged = (R.classify_messages(msgs)
+              .select("topic", "partition", "offset", TM.ts_hour(F.col("timestamp")).alias("hour"), "outcome")
+              .distinct())
+    return judged.groupBy("hour", "outcome").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def _objects(msgs: DataFrame) -> DataFrame:
-    """Distinct messages whose value is valid UTF-8 holding exactly one JSON object, as ``rec``."""
-    d = J.prepare(R.distinct_messages(msgs))
+    """Messages whose value is valid UTF-8 holding exactly one JSON object, as ``rec``, with their position.
+
+    Copies are still present; callers project what they need and de-duplicate that.
+    """
+    d = J.prepare(msgs.select(*S.MESSAGE_KEY, "value"))
     text = F.col("value").cast("string")
     ok = F.is_valid_utf8(text) & J.starts_as_object(text)
-    return J.with_single_json_value(d, text, "rec", guard=ok).select("rec").filter(F.col("rec").isNotNull())
+    return (J.with_single_json_value(d, text, "rec", guard=ok)
+            .select(*S.MESSAGE_KEY, "rec").filter(F.col("rec").isNotNull()))
 
 
 def unknown_keys(msgs: DataFrame) -> DataFrame:
     """Top-level keys beyond the 20 record fields: messages carrying each and its longest JSON value."""
     objs = _objects(msgs)
-    entries = objs.select(F.explode(F.variant_get("rec", "$", "map<string,variant>")).alias("key_name", "v"))
-    return (entries.filter(~F.col("key_name").isin(*S.RECORD_FIELDS))
-            .groupBy("key_name").agg(F.count(F.lit(1)).alias("messages"),
-                                     F.max(F.char_length(F.to_json("v"))).cast("long").alias("max_chars")))
+    entries = objs.select(*S.MESSAGE_KEY,
+                          F.explode(F.variant_get("rec", "$", "map<string,variant>")).alias("key_name", "v"))
+    per_message = (entries.filter(~F.col("key_name").isin(*S.RECORD_FIELDS))
+                   .select(*S.MESSAGE_KEY, "key_name", F.char_length(F.to_json("v")).alias("chars"))
+                   .distinct())
+    return per_message.groupBy("key_name").agg(F.count(F.lit(1)).alias("messages"),
+                                                F.max("chars").cast("long").alias("max_chars"))
 
 
 def field_presence(msgs: DataFrame) -> DataFrame:
     """Per record field: how many JSON-object messages omit it and how many send it as null."""
     objs = _objects(msgs)
     aggs = [F.count(F.lit(1)).alias("objects")]
-    kinds = objs.selectExpr(*[f"{J.kind_sql('rec', f)} AS _k_{f}" for f in S.RECORD_FIELDS])
+    kinds = objs.selectExpr(*S.MESSAGE_KEY, *[f"{J.kind_sql('rec', f)} AS _k_{f}" for f in S.RECORD_FIELDS]) \
+        .distinct()
     for f in S.RECORD_FIELDS:
         k = F.col("_k_" + f)
         aggs.append(F.sum(k.isNull().cast("long")).alias(f"m_{f}"))

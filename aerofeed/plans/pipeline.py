@@ -20,7 +20,17 @@ from aerofeed.streaming import indexer as X
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_topic(spark, table_path(data_dir, "flight_messages"))
+    """The landed topic; a copy stored as one unsplittable file is spread by message position.
+
+    Hashing on (topic, partition, offset) gives the parse one task per core, and every
+    later de-duplication by message position finds the rows already clustered, so it
+    adds no shuffle.
+    """
+    path = table_path(data_dir, "flight_messages")
+    msgs = read_topic(spark, path)
+    if os.path.isfile(path):
+        msgs = msgs.repartition(spark.sparkContext.defaultParallelism, *S.MESSAGE_KEY)
+    return msgs
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,9 +206,9 @@ def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: accepted messages, how many of them the index holds, how many it lacks."""
-    docs = H.accepted_documents(messages(spark, data_dir), keep=("topic", "partition"))
+    docs = H.accepted_positions(messages(spark, data_dir))
     have = index(spark, data_dir).select("doc_id").distinct().withColumn("_in", F.lit(1))
-    j = docs.select("doc_id", "topic", "partition").join(have, "doc_id", "left")
+    j = docs.join(have, "doc_id", "left")
     out = j.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("accepted"), F.count("_in").alias("indexed"))
     return out.withColumn("missing", F.col("accepted") - F.col("indexed"))
