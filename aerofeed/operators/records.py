@@ -46,7 +46,7 @@ def message_doc_id(topic: str = "topic", partition: str = "partition", offset: s
 
 
 def judge(df: DataFrame, rec: str = "_rec", well_formed: Column | None = None,
-          drop_rec: bool = True) -> DataFrame:
+          drop_rec: bool = True, with_fields: bool = True) -> DataFrame:
     """Add ``outcome`` and the 20 typed record fields (NULL unless accepted).
 
     ``rec`` is a VARIANT column holding the parsed payload (NULL when it did not parse);
@@ -69,24 +69,25 @@ def judge(df: DataFrame, rec: str = "_rec", well_formed: Column | None = None,
                f"WHEN {mismatch} THEN '{S.TYPE_MISMATCH}' ELSE '{S.ACCEPTED}' END AS _outcome")
     keep = [c for c in df.columns if not (drop_rec and c == rec)]
     staged = staged.selectExpr(*[f"`{c}`" for c in df.columns], outcome)
-    typed = ", ".join(f"'{f}', CASE WHEN _outcome = '{S.ACCEPTED}' THEN {J.typed_field_sql(rec, f)} END"
-                      for f in S.RECORD_FIELDS)
+    typed = "".join(f", '{f}', CASE WHEN _outcome = '{S.ACCEPTED}' THEN {J.typed_field_sql(rec, f)} END"
+                    for f in (S.RECORD_FIELDS if with_fields else ()))
     # The verdict comes out of a one-row generator: a later filter on ``outcome`` then
     # stays above it, instead of being pushed down with the parse inlined into it.
     return staged.selectExpr(*[f"`{c}`" for c in keep],
-                             f"inline(array(named_struct('outcome', _outcome, {typed})))")
+                             f"inline(array(named_struct('outcome', _outcome{typed})))")
 
 
-def classify_text(df: DataFrame, text: Column, ok_bytes: Column | None = None) -> DataFrame:
+def classify_text(df: DataFrame, text: Column, ok_bytes: Column | None = None,
+                  with_fields: bool = True) -> DataFrame:
     """Add ``outcome`` and the 20 typed record fields (NULL unless accepted) for JSON ``text``."""
     df = J.prepare(df)
     ok = text.isNotNull() & J.starts_as_object(text)
     if ok_bytes is not None:
         ok = ok & ok_bytes
-    return judge(J.with_single_json_value(df, text, "_rec", guard=ok))
+    return judge(J.with_single_json_value(df, text, "_rec", guard=ok), with_fields=with_fields)
 
 
-def classify_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
+def classify_messages(df: DataFrame, value_col: str = "value", with_fields: bool = True) -> DataFrame:
     """Judge each message payload: ``outcome`` is accepted, malformed, missing_fields or type_mismatch.
 
     Malformed: null or empty value, bytes that are not UTF-8, or anything but exactly one
@@ -94,10 +95,11 @@ def classify_messages(df: DataFrame, value_col: str = "value") -> DataFrame:
     so ``HEX`` is not ``hex``).  Type mismatch: a non-null value of the wrong JSON type
     (numbers for position and motion, an integer for ``updated``, text or a number for
     the codes).  Explicit nulls pass, unknown keys are ignored and a repeated key is
-    judged by its last value.  Accepted rows also get the 20 typed fields.
+    judged by its last value.  Accepted rows also get the 20 typed fields, unless
+    ``with_fields`` is false (reports that need only the verdict).
     """
     text = F.col(value_col).cast("string")
-    return classify_text(df, text, F.is_valid_utf8(text))
+    return classify_text(df, text, F.is_valid_utf8(text), with_fields=with_fields)
 
 
 def classify_variants(df: DataFrame, element: str = "element", json_col: str | None = None) -> DataFrame:

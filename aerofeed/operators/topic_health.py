@@ -58,7 +58,8 @@ def message_outcomes(msgs: DataFrame) -> DataFrame:
     de-duplicated: copies of a message are equal, so they get equal outcomes, and the
     shuffle carries a few dozen bytes per message instead of the payload.
     """
-    return R.classify_messages(msgs).select("topic", "partition", "offset", "outcome").distinct()
+    judged = R.classify_messages(msgs.select(*S.MESSAGE_KEY, "value"), with_fields=False)
+    return judged.select("topic", "partition", "offset", "outcome").distinct()
 
 
 def accepted_positions(msgs: DataFrame) -> DataFrame:
@@ -69,7 +70,7 @@ def accepted_positions(msgs: DataFrame) -> DataFrame:
 
 def reject_reason_counts(msgs: DataFrame) -> DataFrame:
     """Messages per UTC hour and outcome (judged before de-duplication, like :func:`message_outcomes`)."""
-    judged = (R.classify_messages(msgs)
+    judged = (R.classify_messages(msgs.select(*S.MESSAGE_KEY, "timestamp", "value"), with_fields=False)
               .select("topic", "partition", "offset", TM.ts_hour(F.col("timestamp")).alias("hour"), "outcome")
               .distinct())
     return judged.groupBy("hour", "outcome").agg(F.count(F.lit(1)).alias("messages"))
