@@ -77,16 +77,6 @@ def starts_as_object(text: Column) -> Column:
     return text.rlike(r"^[ \t\r\n]*\{")
 
 
-def schema_kind(v: Column) -> Column:
-    """Spark's type name of a VARIANT value (``BIGINT``, ``DECIMAL(4,1)``, ``STRING``, ``VOID`` ...).
-
-    SQL NULL when ``v`` is NULL, i.e. when the key was absent.  Integer JSON tokens come
-    out as ``BIGINT``; tokens with a fraction or exponent as ``DECIMAL`` or ``DOUBLE``.
-    Compute it once per field in its own projection and compare the text afterwards.
-    """
-    return F.schema_of_variant(v)
-
-
 def kind_is_null(k: Column) -> Column:
     return k == "VOID"
 
@@ -127,16 +117,3 @@ def typed_field_sql(rec: str, name: str) -> str:
 
 def is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT")
-
-
-def field(v: Column, name: str) -> Column:
-    """The VARIANT under top-level key ``name``; SQL NULL when the key is absent."""
-    return F.variant_get(v, "$." + name, "variant")
-
-
-def typed_field(v: Column, name: str) -> Column:
-    """Field ``name`` of record VARIANT ``v`` as its document type.
-
-    Numbers written in a text field come back as their JSON text; explicit nulls as NULL.
-    """
-    return F.try_variant_get(v, "$." + name, S.field_type(name).simpleString())

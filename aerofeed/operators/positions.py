@@ -6,7 +6,7 @@ per key puts a hot key in one task.  These operators bound the rows any one wind
 * :func:`with_row_index` numbers rows inside fixed-width *blocks* of the ordering key
   (at most ``block_size`` rows each), then adds each block's starting index, computed
   from per-block counts (one small row per block).
-* :func:`rows_at` and :func:`first_per_group` keep the first rows of each group with a
+* :func:`rows_at` keeps the first rows of each group with a
   ``row_number() <= k`` filter, which Spark plans as a partial per-task limit
   (``WindowGroupLimit``) before the shuffle, so a hot group sends at most ``k`` rows per
   task.
@@ -61,13 +61,6 @@ def rows_at(df: DataFrame, positions: Sequence[int], group_cols: Sequence[str |
             .drop("_rn"))
 
 
-def first_per_group(df: DataFrame, group_cols: Sequence[str | Column], order_cols: Sequence[str | Column],
-                    ) -> DataFrame:
-    """The first row of each group in ``order_cols`` order (ties broken arbitrarily)."""
-    w = Window.partitionBy(*group_cols).orderBy(*order_cols)
-    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
-
-
 def number_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], bucket_col: str,
                   out_col: str = "seq") -> DataFrame:
     """1-based row number per group in ``order_cols`` order, computed block-wise.

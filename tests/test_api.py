@@ -95,3 +95,11 @@ def test_run_pipeline_fail_mode(spark, sf001, tmp_path):
     ok = run_pipeline(read_topic(spark, os.path.join(sf001, "flight_messages.parquet"), streaming=True),
                       str(tmp_path / "out2"), trigger={"availableNow": True})
     assert ok.lastProgress is not None
+
+
+def test_decode_messages(spark):
+    # Payload bytes made up for the test: valid text, invalid UTF-8 and a null.
+    df = spark.createDataFrame([(b'{"hex": "1"}',), (b"\xff\xfe",), (None,)], "value binary")
+    rows = R.decode_messages(df).collect()
+    assert [(r.json is not None, r.utf8_ok) for r in rows] == [(True, True), (True, False), (False, None)]
+    assert rows[0].json == '{"hex": "1"}'
