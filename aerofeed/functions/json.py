@@ -43,7 +43,7 @@ def prepare(df: DataFrame) -> DataFrame:
 
 
 def parse_wrapped(text: Column) -> Column:
-    """Parse ``[text, "<end mark>"]``: the first step of :func:`single_json_value`.
+    """Parse ``[text, "<end mark>"]``: the first step of :func:`with_single_json_value`.
 
     Keep the result in its own column and pass it to :func:`unwrap`, so the text is
     parsed once per row.
