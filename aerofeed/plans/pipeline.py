@@ -182,18 +182,17 @@ def upsert(existing: DataFrame, new_docs: DataFrame, now=None) -> DataFrame:
     documents again changes nothing; new or changed documents get the write time.
     """
     now_c = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
-    old = existing.select("doc_id", "indexed_at", *S.RECORD_FIELDS)
-    new = new_docs.select("doc_id", *[F.col(f).alias("_n_" + f) for f in S.RECORD_FIELDS])
-    j = old.join(new.withColumn("_new_marker", F.lit(True)), "doc_id", "full")
+    old = existing.select("doc_id", "indexed_at", *S.RECORD_FIELDS, F.lit(True).alias("_old"))
+    new = new_docs.select("doc_id", *[F.col(f).alias("_n_" + f) for f in S.RECORD_FIELDS], F.lit(True).alias("_new"))
     same = F.lit(True)
     for f in S.RECORD_FIELDS:
         same = same & F.col(f).eqNullSafe(F.col("_n_" + f))
-    take_new = F.col("_new_marker").isNotNull() & (F.col("indexed_at").isNull() | ~same)
-    take_new = F.coalesce(take_new, F.lit(False))
+    take_new = F.col("_new").isNotNull() & (F.col("_old").isNull() | ~same)
+    j = old.join(new, "doc_id", "full").withColumn("_take_new", F.coalesce(take_new, F.lit(False)))
     return j.select(
         "doc_id",
-        F.when(take_new, now_c).otherwise(F.col("indexed_at")).alias("indexed_at"),
-        *[F.when(take_new, F.col("_n_" + f)).otherwise(F.col(f)).alias(f) for f in S.RECORD_FIELDS])
+        F.when(F.col("_take_new"), now_c).otherwise(F.col("indexed_at")).alias("indexed_at"),
+        *[F.when(F.col("_take_new"), F.col("_n_" + f)).otherwise(F.col(f)).alias(f) for f in S.RECORD_FIELDS])
 
 
 def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
