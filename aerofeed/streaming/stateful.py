@@ -10,10 +10,10 @@ No watermark is set by default because reports may arrive hours late and must st
 count; pass ``watermark`` (for example ``"1 day"``) on the message time to bound state
 when very late reports may be dropped.
 
-Copies of one message (a replayed landing) must count once.  Where counts matter the
-aggregate keeps the set of message positions (topic, partition, offset) of the group
-instead of a plain count, so a copy adds nothing; latest-of and first-of aggregates
-are unaffected by copies in the first place.
+Copies of one message (a replayed landing) must count once.  Where rows are counted
+the stream first drops repeated message positions (streaming de-duplication, state of
+one small row per position); latest-of and first-of aggregates are unaffected by copies
+in the first place.
 """
 
 from __future__ import annotations
@@ -47,9 +47,26 @@ def spread(messages: DataFrame, partitions: int | None) -> DataFrame:
     return messages.repartition(int(partitions), "topic", "partition", "offset")
 
 
-def accepted_stream(messages: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Judged stream of accepted messages with their position columns and typed fields."""
+def distinct_stream(messages: DataFrame, watermark: str | None = None) -> DataFrame:
+    """Each message once, across micro-batches and restarts.
+
+    Seen message positions are kept as small per-key rows of streaming state.  With a
+    ``watermark`` on the message time, positions older than it are forgotten (bounded
+    state; a copy landing later than that would count again).
+    """
     if watermark:
+        return messages.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(list(S.MESSAGE_KEY))
+    return messages.dropDuplicates(list(S.MESSAGE_KEY))
+
+
+def accepted_stream(messages: DataFrame, watermark: str | None = None, dedup: bool = False) -> DataFrame:
+    """Judged stream of accepted messages with their position columns and typed fields.
+
+    With ``dedup``, copies of a message are removed first (needed where rows are counted).
+    """
+    if dedup:
+        messages = distinct_stream(messages, watermark)
+    elif watermark:
         messages = messages.withWatermark("timestamp", watermark)
     return R.classify_messages(messages).filter(F.col("outcome") == S.ACCEPTED).withColumn(
         "doc_id", R.message_doc_id())
@@ -86,13 +103,12 @@ def read_upserts(spark: SparkSession, out_dir: str, key: Sequence[str]) -> DataF
 
 def window_counts_updates(messages: DataFrame, width: int = 300, watermark: str | None = None) -> DataFrame:
     """Accepted reports and distinct aircraft per airline and ``width``-second window of report time."""
-    acc = accepted_stream(messages, watermark).filter(TM.plausible_epoch(F.col("updated")))
+    acc = accepted_stream(messages, watermark, dedup=True).filter(TM.plausible_epoch(F.col("updated")))
     d = acc.select(TM.epoch_bucket_ts(F.col("updated"), width).alias("window_start"),
-                   X.norm_code(F.col("airline_icao")).alias("airline"), X.norm_code(F.col("hex")).alias("hex_n"),
-                   F.struct("topic", "partition", "offset").alias("msg"))
-    g = d.groupBy("window_start", "airline").agg(F.collect_set("msg").alias("_m"), F.collect_set("hex_n").alias("_h"))
-    return g.select("window_start", "airline", F.size("_m").cast("long").alias("reports"),
-                    F.size("_h").cast("long").alias("aircraft"))
+                   X.norm_code(F.col("airline_icao")).alias("airline"), X.norm_code(F.col("hex")).alias("hex_n"))
+    g = d.groupBy("window_start", "airline").agg(F.count(F.lit(1)).alias("reports"),
+                                                 F.collect_set("hex_n").alias("_h"))
+    return g.select("window_start", "airline", "reports", F.size("_h").cast("long").alias("aircraft"))
 
 
 def latest_position_updates(messages: DataFrame, watermark: str | None = None) -> DataFrame:
@@ -114,12 +130,10 @@ def dedup_updates(messages: DataFrame, watermark: str | None = None) -> DataFram
 
 def leg_point_updates(messages: DataFrame, watermark: str | None = None) -> DataFrame:
     """Distinct messages per (aircraft, report second): the points that legs are built from."""
-    acc = (accepted_stream(messages, watermark).filter(TM.plausible_epoch(F.col("updated")))
+    acc = (accepted_stream(messages, watermark, dedup=True).filter(TM.plausible_epoch(F.col("updated")))
            .withColumn("hex_n", X.norm_code(F.col("hex")))
            .filter(F.col("hex_n").isNotNull() & (F.col("hex_n") != "000000")))
-    g = acc.groupBy(F.col("hex_n").alias("hex"), "updated").agg(
-        F.collect_set(F.struct("topic", "partition", "offset")).alias("_m"))
-    return g.select("hex", "updated", F.size("_m").cast("long").alias("reports"))
+    return acc.groupBy(F.col("hex_n").alias("hex"), "updated").agg(F.count(F.lit(1)).alias("reports"))
 
 
 def legs_from_points(points: DataFrame, gap: int = 1800, closed_before: int | None = None) -> DataFrame:
