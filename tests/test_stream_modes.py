@@ -84,3 +84,24 @@ def test_bulk_body_is_action_then_source(spark, sf001, tmp_path):
     for action, source in zip(lines[0::2], lines[1::2]):
         a, s = json.loads(action), json.loads(source)
         assert a["index"]["_index"] == S.INDEX and set(s) == set(S.RECORD_FIELDS)
+
+
+def test_stateful_views_survive_restarts(spark, sf001, tmp_path):
+    from aerofeed.streaming import stateful as ST
+
+    landing = str(tmp_path / "landing")
+    msgs = spark.read.parquet(os.path.join(sf001, "flight_messages.parquet"))
+    msgs.repartitionByRange(4, "partition", "offset").write.parquet(landing)
+    views = {
+        "counts": (ST.window_counts_updates, ST.window_counts_table),
+        "latest": (ST.latest_position_updates, ST.latest_position_table),
+        "points": (ST.leg_point_updates, lambda s, o: ST.legs_table(s, o)),
+    }
+    for name, (updates, table) in views.items():
+        split, whole = str(tmp_path / f"{name}-split"), str(tmp_path / f"{name}-whole")
+        for trigger in ({"once": True}, {"once": True}, {"availableNow": True}):
+            stream = read_topic(spark, landing, streaming=True, options={"maxFilesPerTrigger": "1"})
+            ST.start_upserts(updates(stream), split, trigger=trigger).awaitTermination()
+        ST.start_upserts(updates(read_topic(spark, landing, streaming=True)), whole,
+                         trigger={"availableNow": True}).awaitTermination()
+        assert same(table(spark, split).collect(), table(spark, whole).collect()), name
