@@ -101,11 +101,15 @@ def read_documents(spark: SparkSession, table_path: str, schema: T.StructType =
     """Read a batch-written document table with one row per ``key``.
 
     A document written by two batches (a message that reached the landing twice) has the
-    same content in both, so any copy will do; ``dropDuplicates`` removes copies map-side
-    before the shuffle.
+    same content in both, so removing whole-row copies is enough; ``distinct`` does that
+    with a hash aggregate and a map-side pass.  ``key`` names the column that identifies
+    a document.
     """
     full = T.StructType(list(schema.fields) + [T.StructField("part", T.StringType(), True)])
-    return spark.read.schema(full).parquet(table_path).drop("part").dropDuplicates([key])
+    docs = spark.read.schema(full).parquet(table_path).drop("part")
+    if key not in docs.columns:
+        raise ValueError(f"documents have no {key!r} column")
+    return docs.distinct()
 
 
 def write_index(docs: DataFrame, target: str, batch_id: int | str | None = None, fmt: str = "parquet",
