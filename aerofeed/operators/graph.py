@@ -31,7 +31,7 @@ SINK = "\u0000dangling"
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 400,
-             rounds_per_action: int = 5) -> DataFrame:
+             rounds_per_action: int = 5, extrapolate: bool = True) -> DataFrame:
     """Weighted PageRank; dangling nodes spread their rank evenly.  Returns ``node``, ``rank``.
 
     rank(v) = (1 - d) / N + d * sum_{u -> v} rank(u) * w(u, v) / out(u) + d * dangling / N
@@ -43,6 +43,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     as one job.  After each such group the ranks are checkpointed (cutting lineage) and
     compared with the previous checkpoint; it stops when the L1 change over the group
     falls below ``tol``.  The fixed point is the stationary PageRank vector.
+
+    With ``extrapolate``, every third checkpoint is replaced by an Aitken extrapolation
+    of the last three (see :func:`_aitken`), which cuts the rounds needed at damping 0.85.
     """
     out_w = edges.groupBy("src").agg(F.sum("weight").alias("_out"))
     nodes = edges.select(F.col("src").alias("node")).union(edges.select(F.col("dst").alias("node"))).distinct()
@@ -64,6 +67,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         F.when(F.col("dst") == SINK, F.lit(start_sink)).otherwise(F.lit(1.0 / n)).alias("rank")))
     base = (1.0 - damping) / n
     done = 0
+    history: list[DataFrame] = [ranks]
     while done < max_iter:
         current = ranks
         for _ in range(rounds_per_action):
@@ -81,9 +85,30 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
         ranks = current
         if delta is not None and delta < tol:
             break
+        history.append(ranks)
+        if extrapolate and len(history) == 3:
+            ranks = SS.cut_lineage(_aitken(*history))
+            history = [ranks]
     return ranks.filter(F.col("node") != SINK).select("node", "rank")
 
 
+def _aitken(x0: DataFrame, x1: DataFrame, x2: DataFrame) -> DataFrame:
+    """Aitken's delta-squared step on three equally spaced iterates, node by node.
+
+    Where the last two differences shrink geometrically (ratio in (0, 1)), the limit of
+    that geometric tail replaces the latest value; elsewhere the latest value is kept.
+    Iteration continues from the result, so the fixed point is unchanged; only the
+    number of rounds to reach it drops.
+    """
+    j = (x2.join(x1.withColumnRenamed("rank", "_r1"), "node").join(x0.withColumnRenamed("rank", "_r0"), "node"))
+    d1 = F.col("_r1") - F.col("_r0")
+    d2 = F.col("rank") - F.col("_r1")
+    ratio = d2 / d1
+    usable = (F.abs(d1) > F.lit(1e-300)) & (ratio > 0) & (ratio < 0.99)
+    return j.select("node", F.when(usable, F.col("rank") + d2 * ratio / (1 - ratio)).otherwise(F.col("rank"))
+                    .alias("rank"))
+
+
 def connected_components(edges: DataFrame, max_iter: int = 1000, checkpoint_every: int = 5) -> DataFrame:
     """Undirected components by min-label propagation.  Returns ``node``, ``component``.
 
