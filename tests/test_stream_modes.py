@@ -105,3 +105,16 @@ def test_stateful_views_survive_restarts(spark, sf001, tmp_path):
         ST.start_upserts(updates(read_topic(spark, landing, streaming=True)), whole,
                          trigger={"availableNow": True}).awaitTermination()
         assert same(table(spark, split).collect(), table(spark, whole).collect()), name
+
+
+def test_watermarked_views_match_on_ordered_input(spark, sf001, tmp_path):
+    from aerofeed.streaming import stateful as ST
+
+    path = os.path.join(sf001, "flight_messages.parquet")
+    outs = {}
+    for wm in (None, "3 hours"):
+        out = str(tmp_path / f"wm-{wm is not None}")
+        ST.start_upserts(ST.window_counts_updates(read_topic(spark, path, streaming=True), watermark=wm), out,
+                         trigger={"availableNow": True}).awaitTermination()
+        outs[wm] = ST.window_counts_table(spark, out).collect()
+    assert outs[None] and same(outs[None], outs["3 hours"])
