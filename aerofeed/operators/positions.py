@@ -5,7 +5,7 @@ per key puts a hot key in one task.  These operators bound the rows any one wind
 
 * :func:`with_row_index` numbers rows inside fixed-width *blocks* of the ordering key
   (at most ``block_size`` rows each), then adds each block's starting index, computed
-  from per-block counts (one small row per block).
+  from per-block counts: running totals inside each group, then over one row per group.
 * :func:`rows_at` keeps the first rows of each group with a
   ``row_number() <= k`` filter, which Spark plans as a partial per-task limit
   (``WindowGroupLimit``) before the shuffle, so a hot group sends at most ``k`` rows per
@@ -31,11 +31,22 @@ def with_row_index(df: DataFrame, group_cols: Sequence[str], order_col: str,
     """
     block = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
     keyed = df.withColumn("_block", block)
-    keys = [*group_cols, "_block"]
+    groups = list(group_cols)
+    keys = [*groups, "_block"]
     counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    # One row per block: the running total needs a global order, but only over these rows.
-    ordered = Window.orderBy(*[F.col(c) for c in keys]).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(ordered), F.lit(0)).cast("long")).drop("_n")
+    if groups:
+        # Two levels of running totals: blocks inside each group (a window per group over
+        # its block rows), then groups (one row per group, the only global ordering).
+        inside = Window.partitionBy(*groups).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        counts = counts.withColumn("_in_group", F.coalesce(F.sum("_n").over(inside), F.lit(0)))
+        totals = counts.groupBy(*groups).agg(F.sum("_n").alias("_total"))
+        before = Window.orderBy(*[F.col(c) for c in groups]).rowsBetween(Window.unboundedPreceding, -1)
+        totals = totals.withColumn("_group_start", F.coalesce(F.sum("_total").over(before), F.lit(0))).drop("_total")
+        starts = (counts.join(totals, groups, "inner")
+                  .select(*keys, (F.col("_group_start") + F.col("_in_group")).cast("long").alias("_start")))
+    else:
+        ordered = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+        starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(ordered), F.lit(0)).cast("long")).drop("_n")
     within = Window.partitionBy(*keys).orderBy(F.col(order_col))
     numbered = keyed.join(starts, keys, "inner")
     idx = (F.col("_start") + F.row_number().over(within) - 1).cast("long")
