@@ -109,30 +109,34 @@ def _aitken(x0: DataFrame, x1: DataFrame, x2: DataFrame) -> DataFrame:
                     .alias("rank"))
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000, checkpoint_every: int = 5) -> DataFrame:
-    """Undirected components by min-label propagation.  Returns ``node``, ``component``.
-
-    ``edges`` has ``src`` and ``dst`` (self-loops allowed).  Each round, every node takes
-    the smallest label among itself and its neighbours; it stops when no label changes.
-    Rounds grow with the network's diameter, which is small for route networks.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Undirected components, named by their smallest node.  Returns ``node``, ``component``.
+
+    ``edges`` has ``src`` and ``dst`` (self-loops allowed, rows with a null are ignored).
+    Two steps alternate: every node hands its larger neighbours, then its smaller ones, to
+    the smallest node it knows.  The rounds grow with the logarithm of the number of nodes,
+    not with the length of paths; it ends when the links no longer change, which is when each
+    node links straight to its component's smallest.
     """
-    und = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = SS.cut_lineage(und.distinct())
-    labels = SS.cut_lineage(und.select(F.col("src").alias("node")).distinct().withColumn("component", F.col("node")))
-    for i in range(1, max_iter + 1):
-        nb = (und.join(labels.withColumnRenamed("node", "src"), "src")
-              .groupBy(F.col("dst").alias("node")).agg(F.min("component").alias("_nb")))
-        new = (labels.join(nb, "node", "left")
-               .select("node", F.least(F.col("component"), F.coalesce(F.col("_nb"), F.col("component")))
-                       .alias("component")))
-        new = SS.cut_lineage(new) if i % checkpoint_every == 0 else new.persist()
-        changed = (new.join(labels.withColumnRenamed("component", "_old"), "node")
-                   .filter(F.col("component") != F.col("_old")).limit(1).count())
-        labels.unpersist()
-        labels = new
-        if changed == 0:
-            break
-    return labels
+    edges = SS.cut_lineage(edges.select("src", "dst").filter(F.col("src").isNotNull() & F.col("dst").isNotNull())
+                           .distinct())
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst")).distinct()
+    links = edges.filter("src <> dst").select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    links, before = SS.cut_lineage(links.distinct()), None
+    while True:
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))).first()
+        if state == before:
+            return nodes.join(links.select(F.col("src").alias("node"), "dst"), "node", "left").select(
+                "node", F.coalesce("dst", "node").alias("component"))
+        before = state
+        both = links.union(links.select("dst", "src"))
+        least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("_least"))
+        links = (both.join(least, "src").filter("dst > src").select(F.col("dst").alias("src"),
+                                                                    F.col("_least").alias("dst")).distinct())
+        least = links.groupBy("src").agg(F.min("dst").alias("_least"))
+        handed = links.join(least, "src")
+        links = SS.cut_lineage(handed.select("src", F.col("_least").alias("dst"))
+                               .union(handed.filter("dst <> _least").select("dst", "_least")).distinct())
 
 
 def airport_rank(idx: DataFrame) -> DataFrame:
