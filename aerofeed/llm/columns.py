@@ -4,9 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -33,7 +36,6 @@ def append_columns(df: DataFrame, text_col: str, results: str,
     if text_col.lower() in {name.lower() for name in schema.names}:
         raise ValueError(f"the text column {text_col!r} has the name of a result column")
     df = without_results(df, results)
-    from pyspark.sql.pandas.types import to_arrow_schema
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +43,8 @@ def append_columns(df: DataFrame, text_col: str, results: str,
         for batch in batches:
             for part in slices(batch, text_col):
                 made = step(part.column(text_col).to_pylist())
-                arrays = [pa.array(values, field.type) for values, field in zip(made, arrow)]
+                arrays = [values if isinstance(values, pa.Array) else pa.array(values, field.type)
+                          for values, field in zip(made, arrow)]
                 yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=[*part.schema.names, *arrow.names])
 
     return df.mapInArrow(run, result_schema(df, results))
@@ -49,9 +52,6 @@ def append_columns(df: DataFrame, text_col: str, results: str,
 
 def slices(batch: pa.RecordBatch, text_col: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch so that a slice holds about ``most_bytes`` of text; a longer text stands alone."""
-    import numpy as np
-    import pyarrow.compute as pc
-
     sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(text_col)), 0))
     part = np.cumsum(sizes, dtype=np.int64) // most_bytes
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
