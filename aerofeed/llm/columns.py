@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,36 +18,44 @@ def result_schema(df: DataFrame, results: str) -> StructType:
     return StructType([*df.schema.fields, *StructType.fromDDL(results).fields])
 
 
-def without_results(df: DataFrame, results: str) -> DataFrame:
-    """``df`` without columns that a result column will replace, and with void columns typed."""
+def kept_columns(df: DataFrame, results: str) -> list[Column]:
+    """The columns of ``df`` that no result column replaces; void ones become text."""
     taken = {name.lower() for name in StructType.fromDDL(results).names}
-    return df.select([F.col(f"`{f.name}`").cast("string").alias(f.name) if f.dataType.typeName() == "void"
-                      else F.col(f"`{f.name}`") for f in df.schema if f.name.lower() not in taken])
+    return [F.col(f"`{f.name}`").cast("string").alias(f.name) if f.dataType.typeName() == "void" else F.col(f"`{f.name}`")
+            for f in df.schema if f.name.lower() not in taken]
+
+
+def without_results(df: DataFrame, results: str) -> DataFrame:
+    return df.select(kept_columns(df, results))
 
 
 def append_columns(df: DataFrame, text_col: str, results: str,
-                   start: Callable[[], Callable[[list[str | None]], list[list]]]) -> DataFrame:
+                   start: Callable[[], Callable[..., list]], also: Sequence[str] = ()) -> DataFrame:
     """Add ``results`` (DDL) to each row of ``df``, computed from its text column.
 
-    ``start()`` runs once per task and returns a function from a batch's texts to one list
-    per result column.  Input columns named like a result are replaced by it.
+    ``start()`` runs once per task and returns a function from a batch's texts, and its values
+    of the columns ``also``, to one list per result column.  Input columns named like a result
+    are replaced by it.
     """
     schema = StructType.fromDDL(results)
     if text_col.lower() in {name.lower() for name in schema.names}:
         raise ValueError(f"the text column {text_col!r} has the name of a result column")
-    df = without_results(df, results)
+    kept = kept_columns(df, results)
+    out = result_schema(df.select(kept), results)
+    df = df.select(*[F.col(f"`{c}`").alias(f"_also{k}") for k, c in enumerate(also)], *kept)
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = start()
         for batch in batches:
             for part in slices(batch, text_col):
-                made = step(part.column(text_col).to_pylist())
+                made = step(part.column(text_col).to_pylist(), *(part.column(k).to_pylist() for k in range(len(also))))
                 arrays = [values if isinstance(values, pa.Array) else pa.array(values, field.type)
                           for values, field in zip(made, arrow)]
-                yield pa.RecordBatch.from_arrays([*part.columns, *arrays], names=[*part.schema.names, *arrow.names])
+                yield pa.RecordBatch.from_arrays([*part.columns[len(also):], *arrays],
+                                                 names=[*part.schema.names[len(also):], *arrow.names])
 
-    return df.mapInArrow(run, result_schema(df, results))
+    return df.mapInArrow(run, out)
 
 
 def slices(batch: pa.RecordBatch, text_col: str, most_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
