@@ -35,8 +35,8 @@ def suffix_array(text: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray
     del count, last
 
     direct = np.flatnonzero(matters & smaller)
-    padded = np.concatenate((text, np.zeros(depth + 16, np.uint8)))
-    direct = direct[np.lexsort([words_at(padded, direct + o, True) for o in range(0, depth, 8)][::-1])]
+    padded = np.concatenate((text, np.zeros(depth + 32, np.uint8)))
+    direct = _sorted(padded, direct, depth)
     first = np.searchsorted(text[direct], np.arange(257))
 
     waiting: list[list[np.ndarray]] = [[] for _ in range(256)]
@@ -66,6 +66,24 @@ def suffix_array(text: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray
     return order[wanted[order]]
 
 
+def _sorted(text: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
+    """Positions by the ``depth`` bytes that follow them: 16 at a time, for as long as they are equal."""
+    at = at.copy()
+    tied, group = np.arange(len(at)), np.zeros(len(at), np.int64)
+    for o in range(0, depth, 16):
+        if not len(tied):
+            break
+        own = at[tied]
+        high, low = words_at(text, own + o, True), words_at(text, own + o + 8, True)
+        order = np.lexsort((low, high, group) if o else (low, high))
+        high, low, group = high[order], low[order], group[order]
+        at[tied] = own[order]
+        new = np.concatenate(([True], (high[1:] != high[:-1]) | (low[1:] != low[:-1]) | (group[1:] != group[:-1])))
+        single = new & np.append(new[1:], True)
+        tied, group = tied[~single], np.cumsum(new)[~single]
+    return at
+
+
 def common_prefixes(text: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """Bytes that each suffix in ``order`` shares with the one before it, counted up to ``most``."""
     padded = np.concatenate((text, np.zeros(most + 16, np.uint8)))

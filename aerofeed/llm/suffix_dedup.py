@@ -200,8 +200,7 @@ def _compare(group: pa.Table, min_bytes: int):
     wanted = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
     order = suffix_array(text, wanted, min_bytes)
     heads = np.flatnonzero(common_prefixes(text, order, min_bytes) < min_bytes)
-    string = np.searchsorted(ends, order, side="right")
-    smallest = np.minimum.reduceat(np.array(least, np.int64)[string], heads)
+    smallest = np.minimum.reduceat(np.repeat(np.array(least, np.int64), sizes)[order], heads)
     value = np.zeros(len(text), np.int64)
     value[order] = np.repeat(smallest, np.diff(heads, append=len(order)))
     bucket = group.column("bucket")[0].as_py()
