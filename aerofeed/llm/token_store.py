@@ -141,7 +141,9 @@ class Shard:
         slot = key_index.find(self._index, keys)
         held = slot >= 0
         held[held] = self._prints[slot[held]] == _fingerprint(keys[held])
-        return np.where(held, self._row[slot] if len(self._row) else -1, -1).astype(np.int64)
+        rows = np.full(len(keys), -1, np.int64)
+        rows[held] = self._row[slot[held]]
+        return rows
 
     def span(self, row: int) -> tuple[int, int]:
         return int(self._ends[row]), int(self._ends[row + 1])
