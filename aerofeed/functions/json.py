@@ -11,7 +11,7 @@ Two details matter:
 * ``try_parse_json`` stops after the first complete value, so ``{"a":1} junk`` would
   parse.  The payload is therefore wrapped as ``[payload, "<end mark>"]``: any text after
   the first value breaks the array, and a payload holding several values yields more than
-  two elements.
+  two elements.  The mark is the payload's own digest, which no payload can hold.
 * A key repeated inside an object must be judged by its last value.  Spark rejects such
   objects unless ``spark.sql.variant.allowDuplicateKeys`` is true, in which case the last
   occurrence wins.  :func:`require_last_key_wins` sets it on the session.
@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 
 from aerofeed import schemas as S
 
-#: Marker appended after the payload to detect trailing text; it is an ordinary JSON string.
-END_MARK = "~end-of-payload~"
-
 DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 
 
@@ -42,19 +39,19 @@ def prepare(df: DataFrame) -> DataFrame:
     return df
 
 
-def parse_wrapped(text: Column) -> Column:
+def parse_wrapped(text: Column, mark: Column) -> Column:
     """Parse ``[text, "<end mark>"]``: the first step of :func:`with_single_json_value`.
 
     Keep the result in its own column and pass it to :func:`unwrap`, so the text is
     parsed once per row.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"' + END_MARK + '"]')))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit('\n,"'), mark, F.lit('"]')))
 
 
-def unwrap(wrapped: Column) -> Column:
+def unwrap(wrapped: Column, mark: Column) -> Column:
     """The payload VARIANT of a :func:`parse_wrapped` result, or NULL unless it held one JSON value."""
     one_value = (
-        (F.try_variant_get(wrapped, "$[1]", "string") == F.lit(END_MARK))
+        (F.try_variant_get(wrapped, "$[1]", "string") == mark)
         & F.variant_get(wrapped, "$[2]", "variant").isNull()
     )
     return F.when(one_value, F.variant_get(wrapped, "$[0]", "variant"))
@@ -66,10 +63,12 @@ def with_single_json_value(df: DataFrame, text: Column, out: str, guard: Column
     ``guard`` (optional) must hold for the text to be parsed at all.  Empty text, broken
     syntax, trailing text or several values give NULL.
     """
-    w = parse_wrapped(text)
+    mark = F.col("_mark")
+    w = parse_wrapped(text, mark)
     if guard is not None:
         w = F.when(guard, w)
-    return df.withColumn("_wrapped", w).withColumn(out, unwrap(F.col("_wrapped"))).drop("_wrapped")
+    marked = df.withColumn("_mark", F.md5(text.cast("binary"))).withColumn("_wrapped", w)
+    return marked.withColumn(out, unwrap(F.col("_wrapped"), mark)).drop("_wrapped", "_mark")
 
 
 def starts_as_object(text: Column) -> Column:

@@ -42,7 +42,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     with no global scalar, so ``rounds_per_action`` rounds are planned lazily and run
     as one job.  After each such group the ranks are checkpointed (cutting lineage) and
     compared with the previous checkpoint; it stops when the L1 change over the group
-    falls below ``tol``.  The fixed point is the stationary PageRank vector.
+    falls below ``tol``, and raises ``RuntimeError`` if ``max_iter`` rounds do not suffice.  The fixed point is the stationary PageRank vector.
 
     With ``extrapolate``, every third checkpoint is replaced by an Aitken extrapolation
     of the last three (see :func:`_aitken`), which cuts the rounds needed at damping 0.85.
@@ -68,7 +68,9 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_it
     base = (1.0 - damping) / n
     done = 0
     history: list[DataFrame] = [ranks]
-    while done < max_iter:
+    while True:
+        if done >= max_iter:
+            raise RuntimeError(f"ranks still change by more than {tol} after {done} rounds")
         current = ranks
         for _ in range(rounds_per_action):
             contrib = (trans.join(current.select(F.col("node").alias("src"), "rank"), "src")

@@ -22,18 +22,20 @@ from pyspark.sql import functions as F
 
 def with_row_index(df: DataFrame, group_cols: Sequence[str], order_col: str,
                    block_size: int = 1_000_000, index_col: str = "row_index",
-                   order_is_unique: bool = True) -> DataFrame:
+                   repeats: bool = False) -> DataFrame:
     """Zero-based index in ascending ``(*group_cols, order_col)`` order across all rows.
 
     ``order_col`` must be an integer column whose values are unique within each group
-    (topic offsets are), which bounds a block to ``block_size`` rows.  The result does not
-    depend on how the input is split or ordered.
+    (topic offsets are), which bounds a block to ``block_size`` rows.  With ``repeats``, rows may
+    come more than once; one of each is kept.  Other columns are shuffled once.  The result does
+    not depend on how the input is split or ordered.
     """
     block = F.floor(F.col(order_col) / F.lit(block_size)).cast("long")
     keyed = df.withColumn("_block", block)
     groups = list(group_cols)
     keys = [*groups, "_block"]
-    counts = keyed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    rows = keyed.select(*keys, order_col)
+    counts = (rows.distinct() if repeats else rows).groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     if groups:
         # Two levels of running totals: blocks inside each group (a window per group over
         # its block rows), then groups (one row per group, the only global ordering).
@@ -48,9 +50,10 @@ def with_row_index(df: DataFrame, group_cols: Sequence[str], order_col: str,
         ordered = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
         starts = counts.withColumn("_start", F.coalesce(F.sum("_n").over(ordered), F.lit(0)).cast("long")).drop("_n")
     within = Window.partitionBy(*keys).orderBy(F.col(order_col))
-    numbered = keyed.join(starts, keys, "inner")
-    idx = (F.col("_start") + F.row_number().over(within) - 1).cast("long")
-    return numbered.withColumn(index_col, idx).drop("_block", "_start")
+    numbered = keyed.select("*", F.dense_rank().over(within).alias("_k"), F.lag(order_col).over(within).alias("_last"))
+    numbered = numbered.filter(F.col("_last").isNull() | (F.col("_last") != F.col(order_col))).join(starts, keys, "inner")
+    return numbered.withColumn(index_col, (F.col("_start") + F.col("_k") - 1).cast("long")).drop(
+        "_block", "_start", "_k", "_last")
 
 
 def rows_at(df: DataFrame, positions: Sequence[int], group_cols: Sequence[str | Column],

@@ -36,15 +36,15 @@ def implausible_values(idx: DataFrame) -> DataFrame:
 
 #: Expected forms of identifying codes (ASCII upper case, no surrounding space).
 CODE_FORMATS = (
-    ("hex", r"^[0-9A-F]{6}$"),
-    ("dep_icao", r"^[A-Z]{4}$"),
-    ("arr_icao", r"^[A-Z]{4}$"),
-    ("dep_iata", r"^[A-Z]{3}$"),
-    ("arr_iata", r"^[A-Z]{3}$"),
-    ("airline_icao", r"^[A-Z]{3}$"),
-    ("airline_iata", r"^[A-Z0-9]{2}$"),
-    ("flight_icao", r"^[A-Z]{3}[0-9]{1,4}$"),
-    ("flight_iata", r"^[A-Z0-9]{2}[0-9]{1,4}$"),
+    ("hex", r"^[0-9A-F]{6}\z"),
+    ("dep_icao", r"^[A-Z]{4}\z"),
+    ("arr_icao", r"^[A-Z]{4}\z"),
+    ("dep_iata", r"^[A-Z]{3}\z"),
+    ("arr_iata", r"^[A-Z]{3}\z"),
+    ("airline_icao", r"^[A-Z]{3}\z"),
+    ("airline_iata", r"^[A-Z0-9]{2}\z"),
+    ("flight_icao", r"^[A-Z]{3}[0-9]{1,4}\z"),
+    ("flight_iata", r"^[A-Z0-9]{2}[0-9]{1,4}\z"),
 )
 
 

@@ -65,8 +65,11 @@ def judge(df: DataFrame, rec: str = "_rec", well_formed: Column | None = None,
     staged = df.withColumn("_ok", ok).selectExpr("*", *kinds)
     missing = " OR ".join(f"_k_{f} IS NULL" for f in S.RECORD_FIELDS)
     mismatch = " OR ".join(f"NOT {J.kind_allowed_sql(f, '_k_' + f)}" for f in S.RECORD_FIELDS)
+    # A number beyond the range of a double has no value that could be stored.
+    infinite = " OR ".join(f"(_k_{f} = 'DOUBLE' AND abs({J.typed_field_sql(rec, f)}) = double('Infinity'))"
+                           for f in S.NUMBER_FIELDS)
     outcome = (f"CASE WHEN NOT _ok THEN '{S.MALFORMED}' WHEN {missing} THEN '{S.MISSING_FIELDS}' "
-               f"WHEN {mismatch} THEN '{S.TYPE_MISMATCH}' ELSE '{S.ACCEPTED}' END AS _outcome")
+               f"WHEN {mismatch} OR {infinite} THEN '{S.TYPE_MISMATCH}' ELSE '{S.ACCEPTED}' END AS _outcome")
     keep = [c for c in df.columns if not (drop_rec and c == rec)]
     staged = staged.selectExpr(*[f"`{c}`" for c in df.columns], outcome)
     typed = "".join(f", '{f}', CASE WHEN _outcome = '{S.ACCEPTED}' THEN {J.typed_field_sql(rec, f)} END"
@@ -187,8 +190,9 @@ def explode_records(df: DataFrame, body: str = "body") -> DataFrame:
     """
     env = parse_envelope(df, body)
     cols = [c for c in df.columns if c != body]
+    # A plain posexplode would have its non-empty test pushed down with the parse inlined into it.
     return (
-        env.select(*cols, F.posexplode("response").alias("pos", "element"))
+        env.select(*cols, F.posexplode_outer("response").alias("pos", "element")).filter("pos is not null")
         .withColumn("pos", F.col("pos").cast("long"))
         .withColumn("record_json", F.to_json("element"))
     )

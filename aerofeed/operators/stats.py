@@ -14,8 +14,8 @@ def lower_quantile(df: DataFrame, group_cols: Sequence[str], value_col: str, q:
 
     ``q = 0.5`` gives the lower median.  Instead of sorting a whole group in one task,
     values are first counted per bucket of width ``resolution``; the running counts pick
-    the one bucket holding the wanted rank, and only the rows of that bucket are ranked.
-    NULL values are ignored.
+    the one bucket holding the wanted rank, and only the distinct values of that bucket are
+    ordered, each with its number of rows.  NULL values are ignored.
     """
     g = list(group_cols)
     vals = df.filter(F.col(value_col).isNotNull()).select(*g, value_col) \
@@ -27,8 +27,8 @@ def lower_quantile(df: DataFrame, group_cols: Sequence[str], value_col: str, q:
             .withColumn("_rank", F.greatest(F.ceil(F.col("_n") * F.lit(q)), F.lit(1)).cast("long"))
             .filter((F.col("_cum") - F.col("_c") < F.col("_rank")) & (F.col("_cum") >= F.col("_rank")))
             .select(*g, "_b", (F.col("_rank") - (F.col("_cum") - F.col("_c"))).alias("_r")))
-    inside = vals.join(hist, [*g, "_b"], "inner")
-    wr = Window.partitionBy(*g).orderBy(value_col)
-    return (inside.withColumn("_rn", F.row_number().over(wr))
-            .filter(F.col("_rn") == F.col("_r"))
+    inside = vals.join(hist, [*g, "_b"], "inner").groupBy(*g, "_r", value_col).agg(F.count(F.lit(1)).alias("_c"))
+    wr = Window.partitionBy(*g).orderBy(value_col).rowsBetween(Window.unboundedPreceding, 0)
+    return (inside.withColumn("_cum", F.sum("_c").over(wr))
+            .filter((F.col("_cum") - F.col("_c") < F.col("_r")) & (F.col("_cum") >= F.col("_r")))
             .select(*g, F.col(value_col).alias(out_col)))

@@ -16,12 +16,12 @@ from aerofeed.operators import stats as ST
 
 def delivery_report(msgs: DataFrame) -> DataFrame:
     """Where each distinct message landed: topic, partition, offset and message time."""
-    return R.distinct_messages(msgs).select("topic", "partition", "offset", "timestamp")
+    return R.distinct_messages(msgs.select(*S.MESSAGE_KEY, "timestamp"))
 
 
 def delivery_summary(msgs: DataFrame) -> DataFrame:
     """Per topic partition: message count, offset range, time range and offsets missing inside it."""
-    d = R.distinct_messages(msgs)
+    d = delivery_report(msgs)
     agg = d.groupBy("topic", "partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("min_offset"), F.max("offset").alias("max_offset"),
@@ -45,10 +45,9 @@ def landed_duplicates(msgs: DataFrame) -> DataFrame:
 
 def hourly_throughput(msgs: DataFrame) -> DataFrame:
     """Messages and payload bytes per topic partition and UTC hour."""
-    d = R.distinct_messages(msgs)
+    d = msgs.select(*S.MESSAGE_KEY, "timestamp", F.coalesce(F.octet_length("value"), F.lit(0)).alias("size")).distinct()
     return d.groupBy("topic", "partition", TM.ts_hour(F.col("timestamp")).alias("hour")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("long").alias("bytes"))
+        F.count(F.lit(1)).alias("messages"), F.sum("size").cast("long").alias("bytes"))
 
 
 def message_outcomes(msgs: DataFrame) -> DataFrame:
@@ -163,8 +162,8 @@ def with_row_index(msgs: DataFrame, block_size: int = 1_000_000) -> DataFrame:
     """Every distinct message numbered from 0 in (topic, partition, offset) order."""
     from aerofeed.operators.positions import with_row_index as number
 
-    d = R.distinct_messages(msgs).select("topic", "partition", "offset", "value")
-    return number(d, ["topic", "partition"], "offset", block_size=block_size).select(
+    d = msgs.select("topic", "partition", "offset", "value")
+    return number(d, ["topic", "partition"], "offset", block_size=block_size, repeats=True).select(
         "topic", "partition", "offset", "row_index", "value")
 
 
@@ -178,15 +177,14 @@ def rows_at(msgs: DataFrame, positions=(0, 2, 5)) -> DataFrame:
 
 
 def first_per_interval(msgs: DataFrame, seconds: int = 30) -> DataFrame:
-    """Documents of the original sampling mode: per ``seconds``-long interval of message time,
-    the message with the smallest (partition, offset) is judged, and indexed if accepted."""
+    """The original sampling mode: per ``seconds``-long interval of message time (``batch_start``),
+    only the message with the smallest (partition, offset) is judged."""
     d = R.distinct_messages(msgs)
     interval = TM.floor_epoch(F.unix_seconds(F.col("timestamp")), seconds)
     first = d.groupBy(interval.alias("_b")).agg(
         F.min(F.struct("partition", "offset", "topic", "timestamp", "value")).alias("m"))
     chosen = first.select(F.timestamp_seconds("_b").alias("batch_start"), "m.*")
-    judged = R.classify_messages(chosen)
-    return R.message_documents(judged, keep=("batch_start",)).select("batch_start", "doc_id", *S.RECORD_FIELDS)
+    return R.classify_messages(chosen)
 
 
 def dedup_copy(msgs: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerofeed import schemas as S
 from aerofeed import session as SS
@@ -14,34 +15,38 @@ from aerofeed.operators import records as R
 from aerofeed.operators import topic_health as H
 from aerofeed.sinks import index as I
 from aerofeed.sources import read_index, read_snapshots, read_topic
-from aerofeed.sources.tables import table_path
+from aerofeed.sources.tables import read_by_one_task, table_path
 from aerofeed.sources.topic import offset_range_filter
 from aerofeed.streaming import indexer as X
 
 
+def landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed topic as it is, for jobs that parse no payload."""
+    return read_topic(spark, table_path(data_dir, "flight_messages"))
+
+
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed topic; a copy stored as one unsplittable file is spread by message position.
+    """The landed topic; a copy that one task would read alone is spread by message position.
 
     Hashing on (topic, partition, offset) gives the parse one task per core, and every
     later de-duplication by message position finds the rows already clustered, so it
     adds no shuffle.
     """
-    path = table_path(data_dir, "flight_messages")
-    msgs = read_topic(spark, path)
-    if os.path.isfile(path):
+    msgs = landed(spark, data_dir)
+    if read_by_one_task(spark, table_path(data_dir, "flight_messages")):
         msgs = msgs.repartition(spark.sparkContext.defaultParallelism, *S.MESSAGE_KEY)
     return msgs
 
 
 def snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed snapshots; a table stored as one unsplittable file is spread over the cores.
+    """Landed snapshots; a table that one task would read alone is spread over the cores.
 
     Each poll body is tens of kilobytes and is parsed and unnested per row, so a
     one-task scan would do all of that work in one task.
     """
     path = table_path(data_dir, "feed_snapshots")
     snaps = read_snapshots(spark, path)
-    if os.path.isfile(path):
+    if read_by_one_task(spark, path):
         snaps = snaps.repartition(spark.sparkContext.defaultParallelism, "snapshot_id")
     return snaps
 
@@ -88,19 +93,30 @@ def feed_documents(snaps: DataFrame) -> DataFrame:
     return R.project_documents(judged, doc_id)
 
 
+def feed_rejects(snaps: DataFrame) -> DataFrame:
+    judged = feed_judged(snaps).filter(F.col("outcome") != S.ACCEPTED)
+    return judged.select("snapshot_id", "pos", F.col("outcome").alias("reason"), F.col("record_json").alias("element"))
+
+
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected snapshot elements: snapshot_id, pos, reason and the element as JSON text.
 
     The side table of the feed indexing job; with its documents it accounts for every
     element of every usable envelope.
     """
-    judged = feed_judged(snapshots(spark, data_dir)).filter(F.col("outcome") != S.ACCEPTED)
-    return judged.select("snapshot_id", "pos", F.col("outcome").alias("reason"), F.col("record_json").alias("element"))
+    return feed_rejects(snapshots(spark, data_dir))
 
 
 def feed_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validated documents built straight from snapshot elements, id ``snapshot_id#pos``."""
-    return feed_documents(snapshots(spark, data_dir))
+    """Index snapshot elements without the topic (id ``snapshot_id#pos``); returns the index.
+
+    Rejected elements go to the quarantine table beside it (see :func:`feed_quarantine`).
+    """
+    index_path, quarantine_path = X.index_tables(SS.run_dir(spark, "feed-to-index"))
+    snaps = snapshots(spark, data_dir)
+    I.write_index(feed_documents(snaps), index_path, "feed")
+    I.write_part(feed_rejects(snaps), quarantine_path, "feed")
+    return I.read_documents(spark, index_path)
 
 
 # ------------------------------------------------------------------ topic -> index
@@ -143,9 +159,9 @@ def backfill(spark: SparkSession, msgs: DataFrame, index_path: str, quarantine_p
              start=None, end=None) -> None:
     """Rebuild the documents of messages with ``start <= timestamp < end`` as one batch.
 
-    The range's documents go to one folder named after the range, replaced on every
-    run, so running it twice, or over documents the stream already wrote, leaves each
-    document once.
+    What the range's messages give now replaces what any earlier run stored for them, in the
+    index and in the quarantine: the newest write of a document counts, and a document whose
+    message is rejected now goes.
     """
     sel = msgs
     if start is not None:
@@ -155,8 +171,7 @@ def backfill(spark: SparkSession, msgs: DataFrame, index_path: str, quarantine_p
     judged = R.classify_messages(R.distinct_messages(sel)).persist()
     try:
         part = "backfill-" + "".join(ch for ch in f"{start}_{end}" if ch.isalnum() or ch in "_-")
-        I.write_part(R.message_documents(judged), index_path, part)
-        I.write_part(R.quarantine(judged), quarantine_path, part)
+        X.write_judged(judged, index_path, quarantine_path, part, replace=True)
     finally:
         judged.unpersist()
 
@@ -216,20 +231,23 @@ def index_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_range_read(spark: SparkSession, data_dir: str, starting: Mapping[int, int] | None = None,
                      ending: Mapping[int, int] | None = None) -> DataFrame:
     """Distinct messages inside per-partition offset ranges (whole partitions by default)."""
-    msgs = offset_range_filter(messages(spark, data_dir), starting, ending)
+    msgs = offset_range_filter(landed(spark, data_dir), starting, ending)
     return R.distinct_messages(msgs).select(*S.MESSAGE_COLUMNS)
 
 
 def topic_dedup_copy(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
     """A clean copy of the landed topic, each message once, as Parquet partitioned by partition and hour.
 
-    A rerun overwrites the copy.
+    Folders name the hour by its number since 1970, which no time zone changes; one with more than
+    a million offsets is written by several tasks.  A rerun overwrites the copy.
     """
-    copy = H.dedup_copy(messages(spark, data_dir))
+    copy = H.dedup_copy(landed(spark, data_dir)).withColumn(
+        "epoch_hour", F.floor(F.unix_seconds("hour") / 3600)).withColumn("_block", F.floor(F.col("offset") / 1_000_000))
     path = out_path or os.path.join(SS.run_dir(spark, "topic-copy"), "flight_messages")
-    copy.repartition("partition", "hour").write.mode("overwrite").partitionBy("partition", "hour").parquet(path)
-    back = spark.read.parquet(path)
-    return back.select(*S.MESSAGE_COLUMNS, "hour")
+    copy.repartition("partition", "epoch_hour", "_block").drop("_block", "hour").write.mode("overwrite").partitionBy(
+        "partition", "epoch_hour").parquet(path)
+    hour = F.timestamp_seconds(F.col("epoch_hour") * 3600)
+    return spark.read.parquet(path).select(*S.MESSAGE_COLUMNS, hour.alias("hour"))
 
 
 # ------------------------------------------------------------------ topic reports
@@ -237,27 +255,27 @@ def topic_dedup_copy(spark: SparkSession, data_dir: str, out_path: str | None =
 
 def delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each distinct message landed."""
-    return H.delivery_report(messages(spark, data_dir))
+    return H.delivery_report(landed(spark, data_dir))
 
 
 def delivery_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic partition: count, offset range, time range and missing offsets."""
-    return H.delivery_summary(messages(spark, data_dir))
+    return H.delivery_summary(landed(spark, data_dir))
 
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of offsets missing inside each partition's observed range."""
-    return H.offset_gaps(messages(spark, data_dir))
+    return H.offset_gaps(landed(spark, data_dir))
 
 
 def landed_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages the landing wrote more than once."""
-    return H.landed_duplicates(messages(spark, data_dir))
+    return H.landed_duplicates(landed(spark, data_dir))
 
 
 def hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and bytes per partition and hour."""
-    return H.hourly_throughput(messages(spark, data_dir))
+    return H.hourly_throughput(landed(spark, data_dir))
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -292,14 +310,22 @@ def repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_row_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct messages numbered from zero in topic, partition, offset order."""
-    return H.with_row_index(messages(spark, data_dir))
+    return H.with_row_index(landed(spark, data_dir))
 
 
 def rows_at(spark: SparkSession, data_dir: str, positions: Sequence[int] = (0, 2, 5)) -> DataFrame:
     """Messages at chosen positions of each hourly batch."""
-    return H.rows_at(messages(spark, data_dir), positions)
+    return H.rows_at(landed(spark, data_dir), positions)
 
 
 def topic_to_index_first(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sampling mode over stored messages: the first message of each 30-second batch, if valid."""
-    return H.first_per_interval(messages(spark, data_dir), 30)
+    """The sampling mode over stored messages: indexes the first message of each 30-second batch, if valid.
+
+    A first message that is rejected goes to the quarantine.  Returns the index, with ``batch_start``.
+    """
+    index_path, quarantine_path = X.index_tables(SS.run_dir(spark, "topic-to-index-first"))
+    judged = SS.cut_lineage(H.first_per_interval(landed(spark, data_dir), 30))
+    I.write_index(R.message_documents(judged, keep=("batch_start",)), index_path, "first")
+    I.write_part(I.stamped(R.quarantine(judged)), quarantine_path, "first")
+    schema = T.StructType([T.StructField("batch_start", T.TimestampType()), *S.DOCUMENT_SCHEMA.fields])
+    return I.read_documents(spark, index_path, schema)

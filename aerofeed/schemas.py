@@ -64,6 +64,12 @@ MESSAGE_COLUMNS = tuple(f.name for f in MESSAGE_SCHEMA.fields)
 #: Columns that identify one message.
 MESSAGE_KEY = ("topic", "partition", "offset")
 
+#: A rejected message with the reason.
+QUARANTINE_SCHEMA = T.StructType([
+    *(MESSAGE_SCHEMA[c] for c in (*MESSAGE_KEY, "timestamp")), T.StructField("reason", T.StringType(), True),
+    MESSAGE_SCHEMA["value"],
+])
+
 #: A landed poll file.
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("snapshot_id", T.StringType(), True),

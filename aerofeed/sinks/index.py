@@ -7,14 +7,15 @@ document twice leaves one document.  Two targets are supported:
   with ``to_json``; :func:`send_bulk` posts them from each partition in bounded requests.
 * :func:`write_part` writes one micro-batch (or one backfill) as a Parquet folder that
   is overwritten as a whole when the same batch is written again; :func:`read_documents`
-  reads such a table back with one row per ``doc_id``.
+  reads such a table back: of each ``doc_id``, what was written last.
 """
 
 from __future__ import annotations
 
+import datetime
 import json
 import os
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -56,14 +57,16 @@ def _post_bulk(url: str, payload: bytes, timeout: float, headers: dict[str, str]
 
 
 def send_bulk(lines: DataFrame, base_url: str, max_docs: int = 1000, max_bytes: int = 5 << 20,
-              timeout: float = 60.0, headers: dict[str, str] | None = None) -> None:
+              timeout: float = 60.0, headers: dict[str, str] | None = None,
+              post: Callable[[str, bytes, float, dict[str, str]], None] | None = None) -> None:
     """POST the lines to ``{base_url}/_bulk`` from each partition, in bounded requests.
 
     A request carries at most ``max_docs`` documents or about ``max_bytes`` bytes.  A reply
     with HTTP 200 but failed items raises :class:`BulkError`, which fails the task; Spark
     retries it, and because every document carries its own ``_id`` a retry overwrites
-    rather than duplicates.
+    rather than duplicates.  ``post(url, body, timeout, headers)`` replaces the HTTP client.
     """
+    post = post or _post_bulk
     url = base_url.rstrip("/") + "/_bulk"
     hdrs = {"Content-Type": "application/x-ndjson", **(headers or {})}
 
@@ -75,10 +78,10 @@ def send_bulk(lines: DataFrame, base_url: str, max_docs: int = 1000, max_bytes:
             buf.append(chunk)
             size += len(chunk)
             if len(buf) >= max_docs or size >= max_bytes:
-                _post_bulk(url, b"".join(buf), timeout, hdrs)
+                post(url, b"".join(buf), timeout, hdrs)
                 buf, size = [], 0
         if buf:
-            _post_bulk(url, b"".join(buf), timeout, hdrs)
+            post(url, b"".join(buf), timeout, hdrs)
 
     lines.select("action", "source").foreachPartition(send_partition)
 
@@ -96,20 +99,34 @@ def write_part(df: DataFrame, table_path: str, part: str) -> None:
     df.write.mode("overwrite").parquet(os.path.join(table_path, f"part={part}"))
 
 
+def stamped(df: DataFrame) -> DataFrame:
+    """Add ``written_at``: of rows with one key, the one written last counts."""
+    return df.withColumn("written_at", F.lit(datetime.datetime.now(datetime.timezone.utc)))
+
+
+def read_newest(spark: SparkSession, table_path: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
+    """Read a table of batches with one row per ``key``: the one written last, unless it is marked ``removed``.
+
+    Rows without a time of writing are older than all others.
+    """
+    full = T.StructType([*schema.fields, T.StructField("written_at", T.TimestampType()),
+                         T.StructField("removed", T.BooleanType())])
+    rest = [c for c in schema.names if c not in key]
+    written = F.coalesce("written_at", F.timestamp_seconds(F.lit(0)))
+    newest = F.max_by(F.struct(*rest, "removed"), written)
+    rows = spark.read.schema(full).parquet(table_path).groupBy(*key).agg(newest.alias("_newest"))
+    return rows.filter("_newest.removed is not true").select(*key, *[f"_newest.{c}" for c in rest]).select(schema.names)
+
+
 def read_documents(spark: SparkSession, table_path: str, schema: T.StructType = S.DOCUMENT_SCHEMA,
                    key: str = "doc_id") -> DataFrame:
-    """Read a batch-written document table with one row per ``key``.
+    """Read a batch-written document table: of each ``key``, the document written last."""
+    return read_newest(spark, table_path, schema, [key])
 
-    A document written by two batches (a message that reached the landing twice) has the
-    same content in both, so removing whole-row copies is enough; ``distinct`` does that
-    with a hash aggregate and a map-side pass.  ``key`` names the column that identifies
-    a document.
-    """
-    full = T.StructType(list(schema.fields) + [T.StructField("part", T.StringType(), True)])
-    docs = spark.read.schema(full).parquet(table_path).drop("part")
-    if key not in docs.columns:
-        raise ValueError(f"documents have no {key!r} column")
-    return docs.distinct()
+
+def read_quarantine(spark: SparkSession, table_path: str) -> DataFrame:
+    """Read a batch-written quarantine table: each rejected message once."""
+    return read_newest(spark, table_path, S.QUARANTINE_SCHEMA, S.MESSAGE_KEY)
 
 
 def write_index(docs: DataFrame, target: str, batch_id: int | str | None = None, fmt: str = "parquet",
@@ -124,7 +141,7 @@ def write_index(docs: DataFrame, target: str, batch_id: int | str | None = None,
     """
     if fmt == "parquet":
         part = batch_part(batch_id) if isinstance(batch_id, int) else str(batch_id or "batch")
-        write_part(docs, target, part)
+        write_part(stamped(docs), target, part)
     elif fmt == "bulk":
         save_bulk_text(bulk_lines(docs, index), target)
     elif fmt == "elasticsearch":

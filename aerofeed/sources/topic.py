@@ -6,13 +6,14 @@
 
 from __future__ import annotations
 
-import os
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerofeed import schemas as S
+from aerofeed.sources.tables import stream_folder, stream_options
 
 
 def read_topic(spark: SparkSession, path_or_topic: str, streaming: bool = False, fmt: str = "parquet",
@@ -21,7 +22,8 @@ def read_topic(spark: SparkSession, path_or_topic: str, streaming: bool = False,
 
     For a live topic, ``startingOffsets`` defaults to ``earliest`` so a first run with a
     fresh checkpoint reads what is already in the topic; later runs resume from the
-    checkpoint whatever this option says.
+    checkpoint whatever this option says.  A landed copy is read whatever the age of its files,
+    in micro-batches of bounded size, unless ``options`` say otherwise.
     """
     opts = dict(options or {})
     if fmt == "kafka":
@@ -30,20 +32,14 @@ def read_topic(spark: SparkSession, path_or_topic: str, streaming: bool = False,
         reader = spark.readStream if streaming else spark.read
         return reader.format("kafka").options(**opts).load().select(*S.MESSAGE_COLUMNS)
     if streaming:
-        folder, glob = stream_folder(path_or_topic)
+        opts = stream_options(opts)
+        folder, glob = stream_folder(spark, path_or_topic)
         if glob:
             opts.setdefault("pathGlobFilter", glob)
         return spark.readStream.schema(S.MESSAGE_SCHEMA).options(**opts).format(fmt).load(folder)
     return spark.read.options(**opts).format(fmt).load(path_or_topic).select(*S.MESSAGE_COLUMNS)
 
 
-def stream_folder(path: str) -> tuple[str, str | None]:
-    """A file stream reads a folder: for a single landed file, its folder and a glob on its name."""
-    if os.path.isfile(path):
-        return os.path.dirname(path) or ".", os.path.basename(path)
-    return path, None
-
-
 def offset_range_filter(df: DataFrame, starting: Mapping[int, int] | None = None,
                         ending: Mapping[int, int] | None = None) -> DataFrame:
     """Keep messages with ``starting[p] <= offset < ending[p]`` in each partition ``p``.
@@ -60,23 +56,30 @@ def offset_range_filter(df: DataFrame, starting: Mapping[int, int] | None = None
     return df.filter(cond)
 
 
+def kafka_offsets(topic: str, bounds: Mapping[int, int], partitions: int, default: int) -> str:
+    """Offsets for the Kafka source, which wants every partition named: the others get ``default``
+    (-2 for the earliest offset, -1 for the latest)."""
+    return json.dumps({topic: {str(p): int(bounds.get(p, default)) for p in range(partitions)}})
+
+
 def read_topic_range(spark: SparkSession, path_or_topic: str, starting: Mapping[int, int] | None = None,
                      ending: Mapping[int, int] | None = None, fmt: str = "parquet",
-                     options: Mapping[str, str] | None = None, topic: str | None = None) -> DataFrame:
+                     options: Mapping[str, str] | None = None, topic: str | None = None,
+                     partitions: int | None = None) -> DataFrame:
     """Messages between per-partition start (inclusive) and end (exclusive) offsets.
 
     On a live topic the ranges become the Kafka source's ``startingOffsets`` and
-    ``endingOffsets`` JSON, so only those offsets are fetched; on a landed copy they are
-    a pushed-down filter.
+    ``endingOffsets`` JSON, so only those offsets are fetched; ``partitions`` then says how many
+    partitions the topic has.  On a landed copy the ranges are a pushed-down filter.
     """
     if fmt == "kafka":
-        import json
-
         t = topic or path_or_topic
+        if (starting or ending) and partitions is None:
+            raise ValueError("offset ranges of a live topic need its number of partitions")
         opts = dict(options or {})
         if starting:
-            opts["startingOffsets"] = json.dumps({t: {str(p): int(o) for p, o in starting.items()}})
+            opts["startingOffsets"] = kafka_offsets(t, starting, partitions, -2)
         if ending:
-            opts["endingOffsets"] = json.dumps({t: {str(p): int(o) for p, o in ending.items()}})
+            opts["endingOffsets"] = kafka_offsets(t, ending, partitions, -1)
         return read_topic(spark, t, fmt="kafka", options=opts)
     return offset_range_filter(read_topic(spark, path_or_topic, fmt=fmt, options=options), starting, ending)
