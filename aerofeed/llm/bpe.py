@@ -28,7 +28,7 @@ from aerofeed.llm.columns import append_columns
 RESULTS = "ids array<int>, decoded string"
 
 #: Distinct words whose tokens a task remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 100_000
 
 
 def byte_letters() -> list[str]:
