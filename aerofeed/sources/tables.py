@@ -20,6 +20,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).exists(at)
+
+
 def _file(spark: SparkSession, path: str):
     """The file's status if ``path`` names a single file, else None."""
     at = spark._jvm.org.apache.hadoop.fs.Path(path)

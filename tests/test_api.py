@@ -21,9 +21,11 @@ def test_publish_and_read_back(spark, sf001, tmp_path):
     msgs = R.encode_messages(R.explode_records(spark.read.parquet(os.path.join(sf001, "feed_snapshots.parquet"))))
     path = str(tmp_path / "topic")
     T.publish(msgs, fmt="parquet", path=path)
-    back = spark.read.parquet(path)
-    assert back.count() == msgs.count()
-    assert back.filter(F.col("key").isNotNull()).count() == 0
+    T.publish(msgs, fmt="parquet", path=path)
+    back = read_topic(spark, path)
+    assert same(back.select("value").collect(), msgs.select("value").union(msgs.select("value")).collect())
+    assert back.select(*S.MESSAGE_KEY).distinct().count() == back.count()
+    assert back.filter(F.col("key").isNotNull() | F.col("timestamp").isNull()).count() == 0
     assert T.kafka_options({"kafka.bootstrap.servers": "b:9092"})["kafka.acks"] == "1"
 
 
