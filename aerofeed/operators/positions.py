@@ -19,6 +19,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Rows per group up to which Spark plans a limit before the shuffle
+#: (the default of ``spark.sql.optimizer.windowGroupLimitThreshold``).
+EARLY_LIMIT = 1000
+
 
 def with_row_index(df: DataFrame, group_cols: Sequence[str], order_col: str,
                    block_size: int = 1_000_000, index_col: str = "row_index",
@@ -57,15 +61,22 @@ def with_row_index(df: DataFrame, group_cols: Sequence[str], order_col: str,
 
 
 def rows_at(df: DataFrame, positions: Sequence[int], group_cols: Sequence[str | Column],
-            order_cols: Sequence[str | Column], position_col: str = "position") -> DataFrame:
+            order_cols: Sequence[str | Column], position_col: str = "position",
+            bucket: Column | None = None) -> DataFrame:
     """Rows whose zero-based position within their group is listed in ``positions``.
 
     Repeated positions give the row once; negative positions or positions past the end
-    of a group give nothing; an empty list gives no rows.
+    of a group give nothing; an empty list gives no rows.  Spark limits groups before the
+    shuffle only up to position ``EARLY_LIMIT``; beyond it, rows are numbered by ``bucket`` (see
+    :func:`number_within`), if given, so that no task sorts a whole group.
     """
     wanted = sorted({int(p) for p in positions if int(p) >= 0})
     if not wanted:
         return df.withColumn(position_col, F.lit(None).cast("long")).limit(0)
+    if bucket is not None and wanted[-1] >= EARLY_LIMIT:
+        numbered = number_within(df.withColumn("_bucket", bucket), group_cols, order_cols, "_bucket", "_rn")
+        return (numbered.filter((F.col("_rn") - 1).isin(wanted))
+                .withColumn(position_col, F.col("_rn") - 1).drop("_rn", "_bucket"))
     w = Window.partitionBy(*group_cols).orderBy(*order_cols)
     rn = F.row_number().over(w)
     return (df.withColumn("_rn", rn)

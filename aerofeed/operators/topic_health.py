@@ -172,7 +172,8 @@ def rows_at(msgs: DataFrame, positions=(0, 2, 5)) -> DataFrame:
     from aerofeed.operators.positions import rows_at as pick
 
     d = R.distinct_messages(msgs).withColumn("batch_start", TM.ts_hour(F.col("timestamp")))
-    out = pick(d, positions, ["batch_start"], ["partition", "offset"])
+    block = F.struct("partition", F.floor(F.col("offset") / 1_000_000).alias("block"))
+    out = pick(d, positions, ["batch_start"], ["partition", "offset"], bucket=block)
     return out.select("batch_start", "position", "topic", "partition", "offset", "value")
 
 

@@ -209,6 +209,10 @@ def test_rows_at_positions(spark):
     got = P.rows_at(df, [2, 0, 2, -1, 99], ["b"], ["partition", "offset"]).collect()
     assert sorted((r.b, r.offset, r.position) for r in got) == [(1, 0, 0), (1, 2, 2), (2, 10, 0)]
     assert P.rows_at(df, [], ["b"], ["partition", "offset"]).count() == 0
+    many = spark.range(2500).selectExpr("id % 2 b", "cast(id / 1000 as int) partition", "id offset")
+    block = F.struct("partition", F.floor(F.col("offset") / 100).alias("block"))
+    got = P.rows_at(many, [3, 1200, 5000], ["b"], ["partition", "offset"], bucket=block).collect()
+    assert sorted((r.b, r.offset, r.position) for r in got) == [(0, 6, 3), (0, 2400, 1200), (1, 7, 3), (1, 2401, 1200)]
 
 
 def test_row_index_blocks_and_order(spark, sf001):
