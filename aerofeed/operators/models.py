@@ -80,32 +80,36 @@ def arrival_examples(idx: DataFrame) -> DataFrame:
                     F.coalesce(X.norm_code(F.col("airline_icao")), F.lit("?")).alias("airline"),
                     "dir", "lat", "lng")
             .filter(F.col("dep").isNotNull() & F.col("arr").isNotNull() & F.col("dir").isNotNull()
-                    & G.valid_position(F.col("lat"), F.col("lng")))
-            .withColumn("dir_sin", F.sin(F.radians("dir"))).withColumn("dir_cos", F.cos(F.radians("dir"))))
+                    & G.valid_position(F.col("lat"), F.col("lng"))))
 
 
-def arrival_airport_model(idx: DataFrame, split: int = STATUS_SPLIT, seed: int = 5) -> DataFrame:
+#: What a flight has in common with earlier ones that tell where it goes, the most telling first.
+ARRIVAL_LEVELS = (("dep", "airline", "sector", "cell"), ("dep", "airline", "sector"), ("dep", "sector", "cell"),
+                  ("dep", "sector"), ("dep", "airline"), ("dep",))
+
+
+def arrival_airport_model(idx: DataFrame, split: int = STATUS_SPLIT, sector: float = 15.0,
+                          cell: float = 2.0) -> DataFrame:
     """Predict the arrival airport of en-route reports after ``split`` from departure, airline, heading, position.
 
+    The prediction is the commonest arrival among the reports before ``split`` that share the most
+    with the flight: departure, airline, heading (in sectors of ``sector`` degrees) and position (in
+    cells of ``cell`` degrees), then less and less of these (``ARRIVAL_LEVELS``).  Counts grow with
+    the routes flown, so any number of airports will do.  Equally common arrivals give the last in
+    alphabetical order; a departure not seen before gives null.
+
     Returns ``doc_id``, ``dep``, ``actual``, ``predicted`` and ``correct`` for each test report.
-    Airports and airlines unseen in training are kept as their own index.
     """
-    ex = arrival_examples(idx)
-    train = ex.filter(F.col("updated") < split)
-    test = ex.filter(F.col("updated") >= split)
-    stages = [
-        StringIndexer(inputCol="arr", outputCol="label", handleInvalid="keep"),
-        StringIndexer(inputCol="dep", outputCol="dep_i", handleInvalid="keep"),
-        StringIndexer(inputCol="airline", outputCol="airline_i", handleInvalid="keep"),
-        VectorAssembler(inputCols=["dep_i", "airline_i", "dir_sin", "dir_cos", "lat", "lng"], outputCol="features"),
-        RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=20, maxDepth=10, maxBins=256,
-                               seed=seed),
-    ]
-    model = Pipeline(stages=stages).fit(train)
-    to_text = IndexToString(inputCol="prediction", outputCol="predicted", labels=model.stages[0].labels)
-    out = to_text.transform(model.transform(test))
-    return out.select("doc_id", "dep", F.col("arr").alias("actual"), "predicted",
-                      (F.col("arr") == F.col("predicted")).alias("correct"))
+    ex = (arrival_examples(idx).withColumn("sector", F.floor(F.pmod("dir", F.lit(360.0)) / sector))
+          .withColumn("cell", F.struct(F.floor(F.col("lat") / cell).alias("y"), F.floor(F.col("lng") / cell).alias("x"))))
+    out = ex.filter(F.col("updated") >= split)
+    seen = ex.filter(F.col("updated") < split).groupBy(*ARRIVAL_LEVELS[0], "arr").agg(F.count(F.lit(1)).alias("n"))
+    for k, level in enumerate(ARRIVAL_LEVELS):
+        counts = seen.groupBy(*level, "arr").agg(F.sum("n").alias("n"))
+        out = out.join(counts.groupBy(*level).agg(F.max_by("arr", F.struct("n", "arr")).alias(f"_{k}")), list(level), "left")
+    predicted = F.coalesce(*[F.col(f"_{k}") for k in range(len(ARRIVAL_LEVELS))])
+    return out.select("doc_id", "dep", F.col("arr").alias("actual"), predicted.alias("predicted"),
+                      F.coalesce(F.col("arr") == predicted, F.lit(False)).alias("correct"))
 
 
 def position_anomaly_scores(idx: DataFrame, min_group: int = 5) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from aerofeed.operators import graph as GR
+from aerofeed.operators import models
 from aerofeed.operators import tracks as TR
 from aerofeed.plans import index_jobs, model_jobs
 
@@ -155,8 +156,25 @@ def test_models_cover_their_rows(spark, sf001):
     scores = model_jobs.position_anomaly_model(spark, sf001)
     assert scores.count() == len(index_rows(sf001))
     assert scores.filter(F.col("score") < 0).count() == 0
-    arrivals = model_jobs.arrival_airport_model(spark, sf001).collect()
-    assert arrivals
+
+
+def test_arrivals_are_predicted_better_than_by_the_busiest_airport(spark, sf001):
+    rows = model_jobs.arrival_airport_model(spark, sf001).collect()
+    busiest = collections.Counter(r.actual for r in rows).most_common(1)[0][1]
+    assert len({r.doc_id for r in rows}) == len(rows)
+    assert sum(r.correct for r in rows) > 3 * busiest
+
+
+def test_arrivals_among_thousands_of_airports(spark):
+    # Reports made up for the test: each of 1,500 airports has one route, flown before and after the split.
+    n = F.col("id") % 1500
+    code = lambda k: F.concat(F.lit("K"), F.lpad(k.cast("string"), 4, "0"))
+    reports = spark.range(3000).select(
+        F.col("id").cast("string").alias("doc_id"), (F.col("id") * 10).alias("updated"), F.lit("en-route").alias("status"),
+        code(n).alias("dep_icao"), code((n + 7) % 1500).alias("arr_icao"), F.lit(None).cast("string").alias("airline_icao"),
+        F.lit(90.0).alias("dir"), F.lit(10.0).alias("lat"), F.lit(20.0).alias("lng"))
+    got = models.arrival_airport_model(reports, split=15000)
+    assert got.count() == 1500 and got.filter("not correct").count() == 0
 
 
 def test_poll_gaps(spark, data):
