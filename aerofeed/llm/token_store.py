@@ -11,8 +11,10 @@ table with each shard's name, key range, and numbers of documents and ids.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,41 +31,62 @@ from aerofeed.llm.files import new_file, open_file
 
 #: Text in a shard, about.
 SHARD_BYTES = 64 << 20
-#: Distinct words whose ids a task remembers.
+#: Distinct words whose ids a Python worker remembers, from one task to the next.
 REMEMBERED = 1_000_000
 
 _SHARDS = "shard int, file string, first_key bigint, last_key bigint, n_docs bigint, n_ids bigint"
 
 
+class _WordIds(dict):
+    """The ids of words as bytes, each encoded by the ``tokenizers`` library when first asked for."""
+
+    def __init__(self, library: Tokenizer, dtype: str):
+        super().__init__()
+        self._library, self._dtype = library, np.dtype(dtype)
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        ids = self[word] = self.encoded(word)
+        return ids
+
+    def encoded(self, text: str) -> bytes:
+        # Of a batch, unlike of a single text, the library works out no offsets.
+        ids = self._library.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return np.array(ids, self._dtype).tobytes()
+
+
 class TextEncoder:
     """The ids that a byte-level tokenizer file gives a text, looked up word by word.
 
-    Words are encoded by the ``tokenizers`` library once and remembered.  A text is cut only
-    where the tokenizer always cuts: at single blanks and line ends, and around lone marks.
+    Words are encoded once and remembered.  A text is cut only where the tokenizer always cuts: at
+    single blanks and line ends, and around lone marks.
     """
 
     _spaces = re.compile(r"\s\s|[^\S \n]|\0")
     _marks = re.compile(r"[.,](?:[^\w\s]|_)|(?:[^\w\n]|_)[.,]")
+    _plain_pairs = ("  ", " \n", "\n ", "\n\n", "..", ".,", ",.", ",,", " .", " ,")
 
     def __init__(self, path: str, dtype: str | None = None):
-        self._library = Tokenizer.from_file(path)
-        self.dtype = dtype or ("<u2" if max(self._library.get_vocab().values()) < 1 << 16 else "<u4")
-        self._known: dict[str, bytes] = {}
-
-    def _learn(self, word: str) -> bytes:
-        if len(self._known) >= REMEMBERED:
-            self._known.clear()
-        ids = self._known[word] = np.array(self._library.encode(word, add_special_tokens=False).ids, self.dtype).tobytes()
-        return ids
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # a task has one core
+        library = Tokenizer.from_file(path)
+        self.dtype = dtype or ("<u2" if max(library.get_vocab().values()) < 1 << 16 else "<u4")
+        self._ids = _WordIds(library, self.dtype)
 
     def encode(self, text: str) -> bytes:
-        if self._spaces.search(text):
-            return np.array(self._library.encode(text, add_special_tokens=False).ids, self.dtype).tobytes()
-        if not self._marks.search(text):
+        # Texts of letters, digits, blanks, full stops and commas need no search by pattern.
+        plain = (all(c.isalnum() or c in " \n.," for c in set(text))
+                 and not any(pair in text for pair in self._plain_pairs))
+        if not plain and self._spaces.search(text):
+            return self._ids.encoded(text)
+        if plain or not self._marks.search(text):
             text = text.replace(".", "\0.\0").replace(",", "\0,\0")
-        known = self._known.get
-        return b"".join([known(w) or self._learn(w) for w in
-                         text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0") if w])
+        return b"".join(map(self._ids.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))
+
+
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> TextEncoder:
+    return TextEncoder(path)
 
 
 def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int = 2, id_col: str = "doc_id",
@@ -80,7 +103,7 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // SHARD_BYTES + 1)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, number = TextEncoder(tokenizer_path), TaskContext.get().partitionId()
+        encoder, number = _encoder(tokenizer_path), TaskContext.get().partitionId()
         end = np.array([end_id], encoder.dtype).tobytes()
         keys, sizes, name = [np.empty(0, np.int64)], [0], f"part-{number:06d}.ids"
         with new_file(f"{folder}/{name}") as out:
