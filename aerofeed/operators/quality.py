@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerofeed import schemas as S
+from aerofeed import session as SS
 from aerofeed.functions import text as X
 from aerofeed.functions import time as TM
 from aerofeed.operators import sequences as Q
@@ -112,14 +113,39 @@ def repeated_snapshots(snaps: DataFrame) -> DataFrame:
     return first_of_copies(d, ["_h", "_len"], ["polled_at"], "snapshot_id")
 
 
+def feed_region() -> Column:
+    """The feed region that a snapshot's id names, or null."""
+    return F.when(F.col("snapshot_id").rlike("region=[^/]*/"), F.regexp_extract("snapshot_id", "region=([^/]*)/", 1))
+
+
+def region_coverage(summary: DataFrame) -> DataFrame:
+    """Polls, usable envelopes, empty ones and records per feed region and UTC hour.
+
+    Every region has a row for every hour between the first and the last poll of any region, so that
+    silence shows as zeros.  ``summary`` has one row per snapshot, with its status and records.
+    """
+    ok = F.col("status") == "ok"
+    hours = summary.withColumn("region", feed_region()).filter("region is not null").groupBy(
+        "region", TM.ts_hour(F.col("polled_at")).alias("hour")).agg(
+        F.count(F.lit(1)).alias("polls"), F.count_if(ok).alias("usable"), F.count_if(ok & (F.col("records") == 0)).alias("empty"),
+        F.sum("records").alias("records"))
+    hours = SS.cut_lineage(hours)
+    first, last = hours.agg(F.min(F.unix_seconds("hour")), F.max(F.unix_seconds("hour"))).first()
+    if first is None:
+        return hours
+    span = F.transform(F.sequence(F.lit(first), F.lit(last), F.lit(3600)), F.timestamp_seconds)
+    every = hours.select("region").distinct().select("region", F.explode(span).alias("hour"))
+    counts = [F.coalesce(c, F.lit(0)).alias(c) for c in ("polls", "usable", "empty", "records")]
+    return every.join(hours, ["region", "hour"], "left").select("region", "hour", *counts)
+
+
 def poll_gaps(summary: DataFrame, limit: float = 300.0) -> DataFrame:
     """Stretches longer than ``limit`` seconds between consecutive successful polls of one region.
 
     ``summary`` is the output of the snapshot summary (status and records per poll).
     """
     ok = (summary.filter((F.col("status") == "ok") & (F.col("records") > 0))
-          .withColumn("region", F.regexp_extract("snapshot_id", r"region=([^/]*)/", 1))
-          .filter(F.col("snapshot_id").rlike(r"region=[^/]*/"))
+          .withColumn("region", feed_region()).filter("region is not null")
           .withColumn("_t", TM.ts_seconds(F.col("polled_at")))
           .withColumn("_bucket", F.floor(F.col("_t") / 86400).cast("long"))
           .select("region", "snapshot_id", "polled_at", "_t", "_bucket"))

@@ -66,6 +66,23 @@ def with_previous(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[s
     return joined.drop("_first_in_bucket", "_prev_last")
 
 
+def running_count(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], flag_col: str,
+                  bucket_col: str, out_col: str) -> DataFrame:
+    """Add how many rows of the same key, up to this one in ``order_cols`` order, have ``flag_col`` set.
+
+    The order must be strict, and ``bucket_col`` a coarse, non-decreasing function of it.  Rows are
+    counted inside ``(key, bucket)`` windows, on top of the counts of the key's earlier buckets.
+    """
+    keys = list(key_cols)
+    kb = [*keys, bucket_col]
+    flag = F.col(flag_col).cast("long")
+    before = Window.partitionBy(*keys).orderBy(bucket_col).rowsBetween(Window.unboundedPreceding, -1)
+    base = (df.groupBy(*kb).agg(F.sum(flag).alias("_n"))
+            .select(*kb, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base")))
+    so_far = Window.partitionBy(*kb).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return df.join(base, kb, "inner").withColumn(out_col, F.col("_base") + F.sum(flag).over(so_far)).drop("_base")
+
+
 def sessions(df: DataFrame, key_cols: Sequence[str], time_col: str, gap: int, bucket_width: int = 3600,
              count_col: str | None = None) -> DataFrame:
     """Split each key's times into sessions separated by more than ``gap``.
@@ -84,14 +101,6 @@ def sessions(df: DataFrame, key_cols: Sequence[str], time_col: str, gap: int, bu
             .withColumn("_bucket", F.floor(F.col("_t") / F.lit(bucket_width)).cast("long")))
     paired = with_previous(base, keys, ["_t"], ["_t"], "_bucket", prefix="_p")
     starts = paired.withColumn("_start", F.col("_p_t").isNull() | (F.col("_t") - F.col("_p_t") > F.lit(gap)))
-    # Session number = number of session starts at or before the row, per key.  Count the
-    # starts per bucket, turn them into per-bucket offsets over the (small) bucket rows,
-    # then number inside each bucket.
-    per_bucket = starts.groupBy(*keys, "_bucket").agg(F.sum(F.col("_start").cast("long")).alias("_ns"))
-    w_b = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    per_bucket = per_bucket.withColumn("_base", F.coalesce(F.sum("_ns").over(w_b), F.lit(0))).drop("_ns")
-    w_in = Window.partitionBy(*keys, "_bucket").orderBy("_t").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = (starts.join(per_bucket, [*keys, "_bucket"], "inner")
-                .withColumn("session_no", F.col("_base") + F.sum(F.col("_start").cast("long")).over(w_in)))
+    numbered = running_count(starts, keys, ["_t"], "_start", "_bucket", "session_no")
     return numbered.groupBy(*keys, "session_no").agg(
         F.min("_t").alias("start"), F.max("_t").alias("end"), F.sum("_w").alias("rows"))

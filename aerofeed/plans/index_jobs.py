@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from aerofeed.functions import text as X
 from aerofeed.operators import approx as A
+from aerofeed.operators import flights as FL
 from aerofeed.operators import quality as QA
 from aerofeed.operators import records as R
 from aerofeed.operators import tracks as TR
@@ -189,6 +190,26 @@ def poll_gaps(spark: SparkSession, data_dir: str, limit: float = 300.0) -> DataF
     return QA.poll_gaps(R.snapshot_summary(snapshots(spark, data_dir)), limit)
 
 
+def feed_region_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Polls landed, usable envelopes and records carried per feed region and hour."""
+    return QA.region_coverage(R.snapshot_summary(snapshots(spark, data_dir)))
+
+
+def aircraft_identity_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reports that change the registration, type or flag known for their transponder address."""
+    return FL.identity_changes(index(spark, data_dir))
+
+
+def flight_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every flight flown, and whether its take-off and landing were seen."""
+    return FL.flight_log(index(spark, data_dir))
+
+
+def airport_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airports with both codes and a location, derived from aircraft on the ground."""
+    return FL.airport_directory(index(spark, data_dir))
+
+
 def approx_distinct_aircraft(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct aircraft per hour."""
     return A.approx_distinct_aircraft(index(spark, data_dir))

@@ -262,6 +262,49 @@ WITH c AS (SELECT dep, arr, count(*) AS n FROM ({_ROUTES}) GROUP BY dep, arr)
 SELECT dep, arr, CAST(n AS DOUBLE) AS reports_est FROM c WHERE n >= 0.01 * (SELECT sum(n) FROM c)
 """
 
+FLIGHT_LOG_SQL = f"""
+WITH d AS (
+  SELECT {_n('hex')} AS hex, doc_id, updated, alt, lower(trim(status)) AS state, {_n('dep_icao')} AS dep,
+         {_n('arr_icao')} AS arr FROM flight_index
+  WHERE {PLAUSIBLE} AND lower(trim(status)) IN ('scheduled', 'en-route', 'landed') AND {_n('hex')} <> '000000'
+        AND {_n('dep_icao')} IS NOT NULL AND {_n('arr_icao')} IS NOT NULL),
+n AS (SELECT *, lag((state, dep, arr)) OVER w AS before, lead((state, dep, arr)) OVER w AS after FROM d
+      WINDOW w AS (PARTITION BY hex ORDER BY updated, doc_id)),
+r AS (SELECT *, sum(CASE WHEN before IS NOT DISTINCT FROM (state, dep, arr) THEN 0 ELSE 1 END)
+             OVER (PARTITION BY hex ORDER BY updated, doc_id) AS run FROM n)
+SELECT arg_min(doc_id, (updated, doc_id)) AS first_doc_id, hex, dep, arr, min(updated) AS first_updated,
+       max(updated) AS last_updated, count(*) AS reports, max(alt) AS max_alt,
+       bool_or(before IS NOT DISTINCT FROM ('scheduled', dep, arr)) AS took_off,
+       bool_or(after IS NOT DISTINCT FROM ('landed', dep, arr)) AS landed
+FROM r WHERE state = 'en-route' GROUP BY hex, dep, arr, run
+"""
+
+AIRPORT_DIRECTORY_SQL = f"""
+WITH e AS (
+  SELECT {_n('dep_icao')} AS airport, {_n('dep_iata')} AS iata, lat, lng, lower(trim(status)) = 'scheduled' AS here
+  FROM flight_index
+  UNION ALL
+  SELECT {_n('arr_icao')}, {_n('arr_iata')}, lat, lng, lower(trim(status)) = 'landed' FROM flight_index),
+c AS (SELECT airport, iata, row_number() OVER (PARTITION BY airport ORDER BY iata IS NULL, count(*) DESC, iata) AS k
+      FROM e WHERE airport IS NOT NULL GROUP BY airport, iata),
+p AS (SELECT airport, quantile_disc(lat, 0.5) AS lat, quantile_disc(lng, 0.5) AS lng, count(*) AS positions
+      FROM e WHERE here AND {VALID_POS} GROUP BY airport)
+SELECT airport, iata, lat, lng, coalesce(positions, 0) AS positions FROM c LEFT JOIN p USING (airport) WHERE k = 1
+"""
+
+
+def _changes(field: str) -> str:
+    value = f"regexp_replace({_n(field)}, '[\\p{{Pd}}\\x{{2212}}]', '-', 'g')" if field == "reg_number" else _n(field)
+    return f"""
+SELECT doc_id, '{field}' AS field, hex, prev_doc_id, updated, old_value, new_value FROM (
+  SELECT doc_id, hex, updated, value AS new_value, lag(value) OVER w AS old_value, lag(doc_id) OVER w AS prev_doc_id
+  FROM (SELECT doc_id, updated, {_n('hex')} AS hex, {value} AS value FROM flight_index WHERE {PLAUSIBLE})
+  WHERE hex IS NOT NULL AND value IS NOT NULL WINDOW w AS (PARTITION BY hex ORDER BY updated, doc_id))
+WHERE old_value <> new_value"""
+
+
+AIRCRAFT_IDENTITY_CHANGES_SQL = " UNION ALL ".join(_changes(f) for f in ("reg_number", "aircraft_icao", "flag"))
+
 #: Job name -> SQL statement of its result.
 INDEX_SQL = {
     "latest_position": LATEST_POSITION_SQL,
@@ -294,4 +337,7 @@ INDEX_SQL = {
     "index_lag": INDEX_LAG_SQL,
     "repeated_snapshots": REPEATED_SNAPSHOTS_SQL,
     "approx_top_routes": APPROX_TOP_ROUTES_SQL,
+    "flight_log": FLIGHT_LOG_SQL,
+    "airport_directory": AIRPORT_DIRECTORY_SQL,
+    "aircraft_identity_changes": AIRCRAFT_IDENTITY_CHANGES_SQL,
 }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aerofeed.operators import flights as FL
 from aerofeed.operators import graph as GR
 from aerofeed.operators import models as M
 from aerofeed.plans.pipeline import index
@@ -37,3 +38,8 @@ def arrival_airport_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def position_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each report is against its aircraft type and route."""
     return M.position_anomaly_scores(index(spark, data_dir))
+
+
+def arrival_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds that each airborne report's aircraft still needs until it lands."""
+    return FL.time_to_landing(index(spark, data_dir), M.STATUS_SPLIT)

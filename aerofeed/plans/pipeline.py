@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,11 +12,13 @@ from pyspark.sql import types as T
 
 from aerofeed import schemas as S
 from aerofeed import session as SS
+from aerofeed.functions import time as TM
 from aerofeed.operators import records as R
+from aerofeed.operators import repair as RP
 from aerofeed.operators import topic_health as H
 from aerofeed.sinks import index as I
 from aerofeed.sources import read_index, read_snapshots, read_topic
-from aerofeed.sources.tables import read_by_one_task, table_path
+from aerofeed.sources.tables import path_exists, read_by_one_task, table_path
 from aerofeed.sources.topic import offset_range_filter
 from aerofeed.streaming import indexer as X
 
@@ -190,6 +193,69 @@ def index_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return I.bulk_lines(topic_documents(spark, data_dir))
 
 
+def index_write_plan(spark: SparkSession, data_dir: str, max_docs: int = 500, max_bytes: int = 5_000_000) -> DataFrame:
+    """The bulk requests that a load of all documents would make, per topic partition, with their sizes."""
+    docs = H.accepted_documents(messages(spark, data_dir), keep=S.MESSAGE_KEY)
+    return I.plan_requests(docs, max_docs=max_docs, max_bytes=max_bytes)
+
+
+def repair_quarantine(spark: SparkSession, index_path: str, quarantine_path: str) -> None:
+    """Index the quarantined messages that can be mended, and take them out of the quarantine.
+
+    Documents are written first, with the old ``reason``: after a stop in between, another run writes
+    them again under the same ids.
+    """
+    mended = RP.repair_messages(I.read_quarantine(spark, quarantine_path)).filter(F.col("outcome") == S.ACCEPTED)
+    mended = SS.cut_lineage(mended.drop("value"))
+    part = f"repair-{uuid.uuid4().hex}"
+    I.write_index(R.message_documents(mended, keep=("reason",)), index_path, part)
+    I.write_part(I.stamped(mended.select(*S.MESSAGE_KEY, F.lit(True).alias("removed"))), quarantine_path, part)
+
+
+def quarantine_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents recovered from rejected messages, with the reason they had been rejected for."""
+    index_path, quarantine_path = X.index_tables(SS.run_dir(spark, "quarantine-repair"))
+    I.write_part(I.stamped(quarantine_rows(spark, data_dir)), quarantine_path, "rejects")
+    repair_quarantine(spark, index_path, quarantine_path)
+    schema = T.StructType([S.DOCUMENT_SCHEMA["doc_id"], S.QUARANTINE_SCHEMA["reason"], *S.RECORD_SCHEMA.fields])
+    return I.read_documents(spark, index_path, schema)
+
+
+#: 2026-03-13 12:00 UTC, the default cut-off of the archive.
+ARCHIVE_CUTOFF = 1773403200
+
+
+def archive_documents(spark: SparkSession, index_path: str, archive_path: str, cutoff: int = ARCHIVE_CUTOFF) -> None:
+    """Move documents indexed before ``cutoff`` (epoch seconds) from the index to the archive, by UTC day.
+
+    They leave the index once the archive has them.  A run after a stop archives only what the
+    archive lacks, so none is lost or there twice.
+    """
+    old = I.read_documents(spark, index_path, S.INDEX_SCHEMA).filter(
+        F.col("indexed_at") < F.timestamp_seconds(F.lit(cutoff)))
+    old = old.withColumn("day", TM.epoch_day(F.unix_seconds("indexed_at")))
+    if path_exists(spark, archive_path):
+        old = old.join(read_archive(spark, archive_path).select("doc_id"), "doc_id", "left_anti")
+    old.repartition("day", F.pmod(F.xxhash64("doc_id"), F.lit(16))).write.mode("append").partitionBy("day").parquet(
+        archive_path)
+    gone = read_archive(spark, archive_path).select("doc_id", F.lit(True).alias("removed"))
+    I.write_part(I.stamped(gone), index_path, "archived")
+
+
+def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
+    schema = T.StructType([*S.INDEX_SCHEMA.fields, T.StructField("day", T.DateType())])
+    return spark.read.schema(schema).parquet(archive_path)
+
+
+def index_archive(spark: SparkSession, data_dir: str, cutoff: int = ARCHIVE_CUTOFF) -> DataFrame:
+    """Move old documents of a copy of the stored index into an archive by day; returns the archive."""
+    out = SS.run_dir(spark, "index-archive")
+    index_path, archive_path = os.path.join(out, "index"), os.path.join(out, "archive")
+    I.write_part(I.stamped(index(spark, data_dir)), index_path, "stored")
+    archive_documents(spark, index_path, archive_path, cutoff)
+    return read_archive(spark, archive_path).select("doc_id", "day", "indexed_at", *S.RECORD_FIELDS)
+
+
 def upsert(existing: DataFrame, new_docs: DataFrame, now=None) -> DataFrame:
     """Merge ``new_docs`` into ``existing`` by ``doc_id``; the new fields win entirely.
 

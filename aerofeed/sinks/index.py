@@ -22,17 +22,53 @@ from pyspark.sql import types as T
 from pyspark.sql import functions as F
 
 from aerofeed import schemas as S
+from aerofeed import session as SS
+from aerofeed.operators import positions as P
 
 
-def bulk_lines(docs: DataFrame, index: str = S.INDEX) -> DataFrame:
+def bulk_lines(docs: DataFrame, index: str = S.INDEX, keep: Sequence[str] = ()) -> DataFrame:
     """Per document: ``action`` ``{"index": {"_index": ..., "_id": doc_id}}`` and ``source``.
 
     ``source`` holds exactly the 20 record fields, nulls written as JSON null; no line
-    holds a raw line break because ``to_json`` escapes them.
+    holds a raw line break because ``to_json`` escapes them.  ``keep`` names columns to copy.
     """
     action = F.to_json(F.struct(F.struct(F.lit(index).alias("_index"), F.col("doc_id").alias("_id")).alias("index")))
     source = F.to_json(F.struct(*[F.col(f) for f in S.RECORD_FIELDS]), {"ignoreNullFields": "false"})
-    return docs.select("doc_id", action.alias("action"), source.alias("source"))
+    return docs.select("doc_id", *keep, action.alias("action"), source.alias("source"))
+
+
+def plan_requests(docs: DataFrame, index: str = S.INDEX, max_docs: int = 500, max_bytes: int = 5_000_000) -> DataFrame:
+    """How documents with their message positions would be cut into bulk requests.
+
+    The documents of a topic partition are taken in offset order, in blocks of ``max_docs``; within a
+    block, a request ends before the document that would lift it above ``max_bytes``.  A larger
+    document goes alone.  Returns per request: topic, partition, ``request_no`` (from 0), first and
+    last offset, and its numbers of documents and bytes.
+    """
+    part, million = ["topic", "partition"], F.lit(1_000_000)
+    size = F.octet_length("action") + F.octet_length("source") + 2
+    sizes = SS.cut_lineage(bulk_lines(docs, index, S.MESSAGE_KEY).select(
+        *S.MESSAGE_KEY, size.cast("long").alias("bytes"), F.floor(F.col("offset") / million).alias("_bucket")))
+    rows = P.number_within(sizes, part, ["offset"], "_bucket", "_n")
+    blocks = rows.groupBy(*part, F.floor((F.col("_n") - 1) / max_docs).alias("_block")).agg(
+        F.sort_array(F.collect_list(F.struct("offset", "bytes"))).alias("docs"))
+
+    def add(requests, doc):
+        last, new = F.try_element_at(requests, F.lit(-1)), F.struct(
+            doc["offset"].alias("first_offset"), doc["offset"].alias("last_offset"), F.lit(1).cast("long").alias("documents"),
+            doc["bytes"].alias("bytes"))
+        joined = F.struct(last["first_offset"].alias("first_offset"), doc["offset"].alias("last_offset"),
+                          (last["documents"] + 1).alias("documents"), (last["bytes"] + doc["bytes"]).alias("bytes"))
+        fits = F.coalesce(last["bytes"] + doc["bytes"] <= max_bytes, F.lit(False))
+        return F.when(fits, F.concat(F.slice(requests, 1, F.greatest(F.size(requests) - 1, F.lit(0))), F.array(joined))) \
+            .otherwise(F.concat(requests, F.array(new)))
+
+    none = F.lit("[]").cast("string")
+    none = F.from_json(none, "array<struct<first_offset:bigint,last_offset:bigint,documents:bigint,bytes:bigint>>")
+    requests = blocks.select(*part, F.inline(F.aggregate("docs", none, add)))
+    requests = requests.withColumn("_bucket", F.floor(F.col("first_offset") / million))
+    return P.number_within(requests, part, ["first_offset"], "_bucket", "_n").select(
+        *part, (F.col("_n") - 1).alias("request_no"), "first_offset", "last_offset", "documents", "bytes")
 
 
 def save_bulk_text(lines: DataFrame, path: str) -> None:

@@ -136,6 +136,21 @@ def leg_point_updates(messages: DataFrame, watermark: str | None = None) -> Data
     return acc.groupBy(F.col("hex_n").alias("hex"), "updated").agg(F.count(F.lit(1)).alias("reports"))
 
 
+def reject_rate_updates(messages: DataFrame, width: int = 300, watermark: str | None = None) -> DataFrame:
+    """Messages, and rejected ones by reason, per ``width``-second window of message time."""
+    judged = R.classify_messages(distinct_stream(messages, watermark), with_fields=False)
+    return judged.groupBy(TM.ts_bucket(F.col("timestamp"), width).alias("window_start")).agg(
+        F.count(F.lit(1)).alias("messages"), *[F.count_if(F.col("outcome") == r).alias(r) for r in S.REJECT_REASONS])
+
+
+def reject_rate_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per window and reason: all messages, those rejected for it (possibly none) and their share."""
+    t = read_upserts(spark, out_dir, ["window_start"])
+    by_reason = F.array(*[F.struct(F.lit(r).alias("reason"), F.col(r).alias("rejected")) for r in S.REJECT_REASONS])
+    return t.select("window_start", "messages", F.inline(by_reason)).select(
+        "window_start", "reason", "messages", "rejected", (F.col("rejected") / F.col("messages")).alias("rate"))
+
+
 def legs_from_points(points: DataFrame, gap: int = 1800, closed_before: int | None = None) -> DataFrame:
     """Legs of the stored points; with ``closed_before``, only legs that ended ``gap`` seconds before it."""
     legs = Q.sessions(points, ["hex"], "updated", gap, bucket_width=3600, count_col="reports")
