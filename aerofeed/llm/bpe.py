@@ -157,7 +157,9 @@ class WordTokenizer:
         self.special = {t["content"]: t["id"] for t in config["added_tokens"]}
         self.ids = self.merges.vocab | self.special
         self._specials = re.compile("(" + "|".join(map(re.escape, self.special)) + ")")
-        library = Tokenizer.from_file(str(path))
+        # Words are cut without the model, so the library need not hold a second one.
+        config["model"] = {"type": "BPE", "vocab": {}, "merges": []}
+        library = Tokenizer.from_str(json.dumps({**config, "added_tokens": [], "post_processor": None}))
         self._normalize, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self._letters = byte_letters()
         self._units: dict[str, bytes] = {}
