@@ -56,14 +56,18 @@ def add_statistics(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 #: What is compared: transformed so that ordinary texts scatter evenly, each with the least
-#: standard deviation that it is taken to have.
+#: standard deviation that it is taken to have.  These are about as wide as good prose scatters,
+#: or wider.  Good prose has no symbols at all; one in a text of ten words stays within three deviations.
 FEATURES = {"length": ("log1p(n_words)", 1.0), "word_size": ("log(greatest(word_chars, 1) / greatest(n_words, 1))", 0.25),
-            "symbols": ("sqrt(n_symbols / greatest(word_chars, 1))", 0.1),
+            "symbols": ("sqrt(n_symbols / greatest(word_chars, 1))", 0.05),
             "lines": ("log1p(n_dup_lines)", 1.0), "repeats": ("sqrt(n_repeat_words / greatest(n_words, 1))", 0.2)}
+#: Of normally scattered texts, one in a thousand is farther from the centre: the root of the
+#: 0.999 quantile of chi-square with as many degrees of freedom as there are features.
+CUTOFF = 4.53
 
 
 def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", source_col: str = "source",
-                  cutoff: float = 6.0, least_group: int = 200, steps: int = 5) -> DataFrame:
+                  cutoff: float = CUTOFF, least_group: int = 200, steps: int = 5) -> DataFrame:
     """Add statistics, ``base_failed``, ``distance`` and ``kept`` to each row.
 
     ``base_failed``: fewer than 10 words, or over a fifth of the words in repeated windows.

@@ -63,6 +63,15 @@ def test_quality_outliers(spark):
     assert all(got[k].base_failed and not got[k].kept for k in (1001, 1002, 1003))
 
 
+def test_quality_rejects_texts_full_of_bars(spark):
+    # Made-up texts; the last 20 have a bar after every word, about a seventh of their characters.
+    draw = np.random.default_rng(3)
+    rows = [(k, (" " if k < 300 else " | ").join(f"w{x}" for x in draw.integers(10000, 99999, draw.integers(80, 200))), "en", "web")
+            for k in range(320)]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in got if r.kept} == set(range(300)) and not any(r.base_failed for r in got)
+
+
 def test_token_store(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
