@@ -73,9 +73,10 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
     ``base_failed``: fewer than 10 words, or over a fifth of the words in repeated windows.
     ``kept`` is false for these and for texts over ``cutoff`` from their group's centre.  Texts
     that fail the base rules do not shape the estimates.  Sources with under ``least_group``
-    other texts join the small sources of their language, then of all languages; a group still
-    smaller has no centre, and ``distance`` is null there.  Null languages and sources are
-    groups of their own.  Each of ``steps`` rounds reads the statistics of all texts.
+    other texts join the small sources of their language, then of all languages; that last group
+    is judged at any size.  ``distance`` is null only where no text of a group passes the base
+    rules.  Null languages and sources are groups of their own.  Each of ``steps`` rounds reads
+    the statistics of all texts.
     """
     stats = add_statistics(docs, text_col)
     made = {"base_failed", "distance", "kept"}
@@ -86,7 +87,7 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
                          F.array(*[F.expr(e).cast("double") for e, _ in FEATURES.values()]).alias("x"),
                          lang.alias("g1"), source.alias("g2"))
     stats = _grouped(cut_lineage(stats), least_group)
-    good = stats.filter("not failed and g1 is not null").select("g1", "g2", "x")
+    good = stats.filter("not failed").select("g1", "g2", "x")
     n = len(FEATURES)
     middle = F.array(*[F.percentile_approx(F.col("x")[i], 0.5, 1000) for i in range(n)])
     floor = np.diag([1 / sd ** 2 for _, sd in FEATURES.values()]).ravel().tolist()
@@ -105,8 +106,8 @@ def judge_quality(docs: DataFrame, text_col: str = "text", lang_col: str = "lang
 
 
 def _grouped(stats: DataFrame, least: int) -> DataFrame:
-    """Widen groups with too few texts: first over sources, then over languages, then to none."""
-    for wider in ({"g2": F.lit("\1")}, {"g1": F.lit("\1"), "g2": F.lit("\1")}, {"g1": F.lit(None), "g2": F.lit(None)}):
+    """Widen groups with too few texts: first over sources, then over languages."""
+    for wider in ({"g2": F.lit("\1")}, {"g1": F.lit("\1"), "g2": F.lit("\1")}):
         sizes = stats.filter("not failed").groupBy("g1", "g2").agg(F.count(F.lit(1)).alias("size"))
         stats = stats.join(sizes, ["g1", "g2"], "left")
         small = F.coalesce("size", F.lit(0)) < least

@@ -72,6 +72,15 @@ def test_quality_rejects_texts_full_of_bars(spark):
     assert {r.doc_id for r in got if r.kept} == set(range(300)) and not any(r.base_failed for r in got)
 
 
+def test_quality_judges_small_tables(spark):
+    # Made-up texts; the last one is mostly symbols.
+    draw = np.random.default_rng(4)
+    rows = [(k, " ".join(f"w{x}" + "#$%" * (k == 40) for x in draw.integers(10000, 99999, 90)), "en", f"s{k % 3}")
+            for k in range(41)]
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    assert {r.doc_id for r in got if r.kept} == set(range(40)) and all(r.distance is not None for r in got)
+
+
 def test_token_store(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
