@@ -2,8 +2,8 @@
 
 A text becomes a vector of letter trigrams, weighted by TF-IDF and scaled to length one.  Each
 language is learned as a few centroids, clustered by cosine, so that different kinds of text in
-one language stay apart.  The most similar centroid names the language; a text that is far from
-all of them is rejected.
+one language stay apart.  The most similar centroid names the language; a text is rejected if it
+is much farther from all of them than texts of like length in the learned languages.
 """
 
 from __future__ import annotations
@@ -38,17 +38,18 @@ class LanguageModel:
     weights: np.ndarray  #: inverse document frequency of each cell
     centroids: np.ndarray  #: one row per cluster, of length one
     languages: list[str]  #: of each centroid
-    nearest: float  #: similarity under which a text is rejected
+    limits: np.ndarray  #: similarity under which a text of 1, 2, 4, 8 ... trigrams is rejected
 
-    def vectors(self, texts: list[str]) -> np.ndarray:
-        return _scaled(np.log1p(np.array([trigram_counts(t) for t in texts], np.float32).reshape(-1, _CELLS)) * self.weights)
-
-    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+    def predict(self, texts: list[str]) -> list[tuple[str, float, bool]]:
+        """Language, similarity and whether the text is rejected, for each text."""
         if not texts:
             return []
-        near = self.vectors(texts) @ self.centroids.T
+        counts = np.array([trigram_counts(t) for t in texts], np.float32)
+        limits = np.interp(np.log2(np.maximum(counts.sum(axis=1), 1)), np.arange(len(self.limits)), self.limits)
+        near = _scaled(np.log1p(counts) * self.weights) @ self.centroids.T
         best = near.argmax(axis=1)
-        return [(self.languages[k], float(min(1.0, max(0.0, row[k])))) for k, row in zip(best.tolist(), near)]
+        return [(self.languages[k], float(min(1.0, max(0.0, row[k]))), bool(row[k] < limit))
+                for k, row, limit in zip(best.tolist(), near, limits)]
 
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", rows: int = 4000,
@@ -70,17 +71,19 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     sample = labelled.filter(draw < share[F.col("lang")]).select("lang", "text").distinct()
     sample = sample.limit(2 * rows).collect() or labelled.orderBy(F.xxhash64("text"), "lang").limit(1).collect()
     sample.sort(key=lambda r: (r.lang, r.text))
-    tf = np.log1p(np.array([trigram_counts(r.text) for r in sample], np.float32))
+    tf = np.array([trigram_counts(r.text) for r in sample], np.float32)
+    sizes = tf.sum(axis=1)
+    tf = np.log1p(tf)
     weights = np.log((1 + len(tf)) / (1 + (tf > 0).sum(axis=0))).astype(np.float32) + 1
     vectors = _scaled(tf * weights)
     langs = np.array([r.lang for r in sample])
-    centroids, names = [], []
+    centroids, names, near = [], [], np.zeros(len(sample))
     for lang in sorted(set(langs.tolist())):
-        for centroid in _clusters(vectors[langs == lang], clusters):
-            centroids.append(centroid)
-            names.append(lang)
-    near = (vectors @ np.array(centroids).T).max(axis=1)
-    return LanguageModel(weights, np.array(centroids, np.float32), names, float(near.min()) / 2)
+        own = _clusters(vectors[langs == lang], clusters)
+        near[langs == lang] = _similarity_to_others(vectors[langs == lang], own)
+        centroids.extend(own)
+        names.extend([lang] * len(own))
+    return LanguageModel(weights, np.array(centroids, np.float32), names, _limits(sizes[near > 0], near[near > 0]))
 
 
 def _scaled(vectors: np.ndarray) -> np.ndarray:
@@ -100,6 +103,31 @@ def _clusters(vectors: np.ndarray, n: int) -> np.ndarray:
     return centroids
 
 
+def _similarity_to_others(vectors: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """Similarity of each vector to the nearest centroid, had the vector not been learned itself."""
+    near = vectors @ centroids.T
+    own = near.argmax(axis=1)
+    for k in range(len(centroids)):
+        members = vectors[own == k]
+        near[own == k, k] = (members * _scaled(members.sum(axis=0) - members)).sum(axis=1)
+    return near.max(axis=1)
+
+
+def _limits(sizes: np.ndarray, near: np.ndarray, like: int = 200) -> np.ndarray:
+    """Least similarity for texts of 1, 2, 4 ... trigrams: 0.7 of what all but one in a hundred
+    learned texts of half to twice the length reach, or of the ``like`` nearest in length.
+
+    A text shorter than these holds fewer of a language's trigrams; its limit falls with the root
+    of the length.  Without texts to compare, nothing is rejected.
+    """
+    limits = np.zeros(32)
+    for k in range(len(limits) if len(near) else 0):
+        apart = np.abs(np.log2(sizes) - k)
+        peers = np.argsort(apart, kind="stable")[:max(like, int((apart <= 1).sum()))]
+        limits[k] = 0.7 * np.quantile(near[peers], 0.01) * min(1.0, 2 ** k / np.median(sizes[peers])) ** 0.5
+    return limits
+
+
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text") -> DataFrame:
     """Add ``lang_pred``, ``score`` (similarity, 0 to 1) and ``rejected`` to each row.
 
@@ -112,14 +140,13 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
         known = spread.value
 
         def run(texts: list[str | None]) -> list[list]:
-            found = [(UNDETERMINED, 0.0)] * len(texts)
+            found = [(UNDETERMINED, 0.0, True)] * len(texts)
             spoken = [k for k, t in enumerate(texts) if t and _LETTER.search(t)]
             for a in range(0, len(spoken), 500):
                 part = spoken[a:a + 500]
                 for k, made in zip(part, known.predict([texts[k] for k in part])):
                     found[k] = made
-            return [[f[0] for f in found], [f[1] for f in found],
-                    [lang == UNDETERMINED and score == 0 or score < known.nearest for lang, score in found]]
+            return [[f[k] for f in found] for k in range(3)]
         return run
 
     return append_columns(docs, text_col, RESULTS, start)

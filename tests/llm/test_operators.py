@@ -51,6 +51,24 @@ def test_languages(spark):
         fit_languages(spark.createDataFrame([], "lang string, text string"))
 
 
+def test_unlearned_languages_are_rejected_despite_short_training_texts(spark):
+    # Made-up texts from common words; some of the learned ones are a single rare word.
+    words = {"en": "the of and to in is that for it was with be by on not he his but at are this have from or had an they which",
+             "de": "der die und in den von zu das mit sich des auf für ist im dem nicht ein eine als auch es an werden aus er hat"}
+    other = {"da": "og det er af de der ikke har været til at som på han var hun sig fra men også efter blev under skal ville år",
+             "fi": "ja on ei se että hän oli mutta kuin niin myös kun vain ovat olla mitä joka tämä sitten jos voi sen minä kanssa",
+             "pl": "nie się to jest że jak po co tak za od przez dla ale był czy już tylko może być który jego rok ludzie miasto"}
+    draw = np.random.default_rng(5)
+    made = lambda own, n: " ".join(draw.choice(own.split(), n))
+    learned = [(lang, made(own, n)) for lang, own in words.items() for n in [4, 8, 15, 30, 60, 120, 240] * 20]
+    learned += [("en", word) for word in "Xylqwz Kjipf Bvuzzo Gwmpyk Rrtaqj Hoxcvu Fnukbi Zsgyjo".split()]
+    model = fit_languages(spark.createDataFrame(learned, "lang string, text string"))
+    rows = [(None, made(own, 200)) for own in other.values() for _ in range(20)]
+    rows += [(lang, made(own, n)) for lang, own in words.items() for n in (5, 10, 20, 50, 200, 1000) for _ in range(20)]
+    got = identify_languages(spark.createDataFrame(rows, "lang string, text string"), model).collect()
+    assert all(r.rejected if r.lang is None else r.lang == r.lang_pred and not r.rejected for r in got)
+
+
 def test_quality_outliers(spark):
     draw = np.random.default_rng(2)
     rows = [(k, " ".join(f"w{x}" for x in draw.integers(0, 5000, draw.integers(80, 200))), "en", "web") for k in range(300)]
