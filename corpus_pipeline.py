@@ -26,10 +26,16 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs)
-    first = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    return docs.join(first, docs["doc_id"].eqNullSafe(first["doc_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Ids may be missing or repeated: documents are told apart by id and text, and one without an
+    id is kept only if its whole group has none.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.md5("text").alias("digest"))
+    docs = docs.withColumn("_key", key)
+    groups = near_duplicates(docs, "_key")
+    first = groups.filter(F.col("_key") == F.col("component_id")).select("_key").distinct()
+    return docs.join(first, "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
