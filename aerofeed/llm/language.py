@@ -56,20 +56,20 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
                   clusters: int = 3) -> LanguageModel:
     """Learn from at most about ``rows`` labelled texts, evenly many of each language.
 
-    Rows without a text, a letter or a label teach nothing.  The sample is drawn by a hash of
+    Copies of a text count once, and each language gives at least one text.  Rows without a text,
+    a letter or a label teach nothing.  The sample is drawn by a hash of
     the text, so equal tables give equal models.  Raises ``ValueError`` if nothing is left.
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    counts = {r.lang: r["count"] for r in labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(rows)
-              .collect()}
-    if not counts:
-        raise ValueError("no labelled text to learn languages from")
-    each = max(1, rows // len(counts))
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    share = F.create_map(*[x for lang, n in counts.items() for x in (F.lit(lang), F.lit(each / n))])
-    sample = labelled.filter(draw < share[F.col("lang")]).select("lang", "text").distinct()
-    sample = sample.limit(2 * rows).collect() or labelled.orderBy(F.xxhash64("text"), "lang").limit(1).collect()
+    found = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"), F.min(draw).alias("least"))
+    found = found.orderBy(F.desc("texts"), "lang").limit(rows).collect()
+    if not found:
+        raise ValueError("no labelled text to learn languages from")
+    each = max(1, rows // len(found))
+    share = F.create_map(*[x for r in found for x in (F.lit(r.lang), F.lit(max(each / max(1, r.texts), r.least)))])
+    sample = labelled.filter(draw <= share[F.col("lang")]).select("lang", "text").distinct().limit(2 * rows).collect()
     sample.sort(key=lambda r: (r.lang, r.text))
     tf = np.array([trigram_counts(r.text) for r in sample], np.float32)
     sizes = tf.sum(axis=1)

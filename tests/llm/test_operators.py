@@ -69,6 +69,13 @@ def test_unlearned_languages_are_rejected_despite_short_training_texts(spark):
     assert all(r.rejected if r.lang is None else r.lang == r.lang_pred and not r.rejected for r in got)
 
 
+def test_languages_made_up_of_copies_are_learned(spark):
+    rows = [("en", f"the house number {k} is old") for k in range(300)]
+    rows += [("de", f"das alte haus {k}") for k in range(20)] * 500 + [("fr", "une vieille maison")] * 5000
+    model = fit_languages(spark.createDataFrame(rows, "lang string, text string"), rows=90)
+    assert set(model.languages) == {"de", "en", "fr"}
+
+
 def test_quality_outliers(spark):
     draw = np.random.default_rng(2)
     rows = [(k, " ".join(f"w{x}" for x in draw.integers(0, 5000, draw.integers(80, 200))), "en", "web") for k in range(300)]
