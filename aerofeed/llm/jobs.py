@@ -9,14 +9,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerofeed.llm import chat, warc
 from aerofeed.llm.bpe import encode_texts
+from aerofeed.llm.centroids import cluster_vectors
 from aerofeed.llm.decontaminate import find_benchmark_text
+from aerofeed.llm.infill import fill_in_middle, original_text
 from aerofeed.llm.language import fit_languages, identify_languages
 from aerofeed.llm.passage_dedup import remove_repeated_passages
+from aerofeed.llm.personal_data import find_personal_data
 from aerofeed.llm.quality import judge_quality
 from aerofeed.llm.simhash import near_duplicates
 from aerofeed.llm.suffix_dedup import remove_repeats
@@ -114,3 +117,36 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, and the first document of its group of near duplicates."""
     return near_duplicates(documents(spark, data_dir))
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings in 16 clusters after three rounds, with distances, inertia and a digest of each centroid."""
+    vectors, clusters = cluster_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), "vec_id", "embedding", size=64)
+    total = sum(row.inertia for row in clusters.select("inertia").collect())
+    centroid = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    clusters = clusters.select("cluster", F.col("inertia").alias("cluster_inertia"),
+                               F.lit(total).cast("long").alias("inertia"), centroid.alias("centroid_sha256"))
+    return vectors.join(clusters, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                                                    "centroid_sha256")
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents rearranged for filling in their middle, and digests of output and restored text."""
+    done = fill_in_middle(documents(spark, data_dir))
+    return done.select("doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"),
+                       F.sha2(original_text(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in each document: how many items of the four plain kinds, and where all items are."""
+    done = find_personal_data(documents(spark, data_dir)).select("doc_id", "spans")
+    plain = ["email", "ip", "card", "phone"]
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in plain]
+    return done.select("doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(plain))), 256)
+                       .alias("base_sha256"), listed(F.col("spans")).alias("spans"))
