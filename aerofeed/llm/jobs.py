@@ -146,7 +146,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in plain]
-    return done.select("doc_id", *counts, F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(plain))), 256)
+    def count(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return done.select("doc_id", *map(count, plain), F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(plain))), 256)
                        .alias("base_sha256"), listed(F.col("spans")).alias("spans"))
