@@ -25,11 +25,14 @@ from tokenizers import Tokenizer
 
 from aerofeed.llm.columns import append_columns
 
-RESULTS = "ids array<int>, decoded string"
+RESULTS = "ids array<int>"
 
-#: Distinct words whose tokens a task remembers.
+#: Distinct words whose tokens a task remembers in each of two generations.
 REMEMBERED = 100_000
 
+#: Pairs of neighbouring tokens that a task remembers.
+PAIRS = 1_000_000
+
 
 def byte_letters() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
@@ -45,12 +48,12 @@ class Merges:
         self.vocab, self.suffix = vocab, suffix
         self.rank = {tuple(pair): k for k, pair in enumerate(merges)}
         self._trees: dict[str, tuple | None] = {}
-        #: Pairs of tokens that were looked at so far, and whether they fit; "" is a word's start.
-        self.fitting: dict[tuple[str, str], bool] = {}
         #: Symbols in the longest token, and so how far back a later symbol can reach.
         self.reach = max((len(self.symbols(t)) for t in vocab), default=1)
-        #: Tokens that merging can end with.
-        self.buildable = {t for t in vocab if self.tree(t) is not None}
+        #: For each token that merging can end with, the tokens looked at so far that may or may not
+        #: stand before it; "" is a word's start.
+        self.fitting: dict[str, dict[str, bool]] = {t: {} for t in vocab if self.tree(t) is not None}
+        self._pairs = 0
 
     def symbols(self, token: str) -> list[str]:
         if self.suffix and token.endswith(self.suffix) and len(token) > len(self.suffix):
@@ -82,13 +85,18 @@ class Merges:
 
     def fits(self, left: str, right: str) -> bool:
         """Whether both can be neighbours: no merge across their border came before those inside them."""
-        pair = left, right
-        if pair not in self.fitting:
+        known = self.fitting[right]
+        if left not in known:
+            self._pairs += 1
+            if self._pairs > PAIRS:
+                self._pairs = 1
+                for pairs in self.fitting.values():
+                    pairs.clear()
             # Of equal merges the leftmost comes first.
-            self.fitting[pair] = not left or not any(
+            known[left] = not left or not any(
                 (rank := self.rank.get((a, b))) is not None and rank < a_ended and rank <= b_ended
                 for a, a_ended in self._edge(left, 2) for b, b_ended in self._edge(right, 1))
-        return self.fitting[pair]
+        return known[left]
 
 
 def transduce(merges: Merges, symbols: Iterable[str]) -> Iterator[str]:
@@ -96,19 +104,21 @@ def transduce(merges: Merges, symbols: Iterable[str]) -> Iterator[str]:
     window: list[str] = []  # symbols since the last token that went out
     ends: list[str] = [""]  # the last token of each prefix of the window; at first the one that went out
     sizes: list[int] = [0]  # symbols in these tokens
-    buildable, fitting, reach = merges.buildable, merges.fitting, merges.reach
+    fitting, reach = merges.fitting.get, merges.reach
     for symbol in symbols:
+        at, token = len(window), symbol
         window.append(symbol)
-        token, at = "", len(window)
-        for at in range(at - 1, max(at - 1 - reach, -1), -1):
-            token = window[at] + token
-            if token in buildable:
+        while True:
+            known = fitting(token)
+            if known is not None:
                 before = ends[at]
-                fits = fitting.get((before, token))
+                fits = known.get(before)
                 if fits or (fits is None and merges.fits(before, token)):
                     break
-        else:
-            raise ValueError(f"no token for {symbol!r}")
+            at -= 1
+            if at < 0 or len(window) - at > reach:
+                raise ValueError(f"no token for {symbol!r}")
+            token = window[at] + token
         ends.append(token)
         sizes.append(len(window) - at)
         if len(window) >= 4 * reach:
@@ -163,6 +173,7 @@ class WordTokenizer:
         self._normalize, self._split = library.normalizer.normalize_str, library.pre_tokenizer.pre_tokenize_str
         self._letters = byte_letters()
         self._units: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}  # the generation before, whose words in use move on to the new one
 
     def _pieces(self, text: str) -> list[str]:
         """A text's words in byte letters."""
@@ -174,9 +185,11 @@ class WordTokenizer:
 
     def _unit(self, unit: str) -> bytes:
         """The ids of what stands between white space."""
-        for kept in (self._units, self.merges.fitting):
-            if len(kept) >= REMEMBERED:
-                kept.clear()
+        if len(self._units) >= REMEMBERED:
+            self._older, self._units = self._units, {}
+        if made := self._older.get(unit):
+            self._units[unit] = made
+            return made
         tokens = []
         for part in self._specials.split(unit):
             if part in self.special:
@@ -237,8 +250,8 @@ class Decoder:
         return self._bytes.decode(b"", final=True) if self._bytes else ""
 
 
-def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -> DataFrame:
-    """Add ``ids`` and ``decoded`` to each row.
+def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text", decode: bool = False) -> DataFrame:
+    """Add the token ``ids`` to each row, and with ``decode`` the text ``decoded`` from them.
 
     ``tokenizer_path`` must be readable by every executor.  ``decoded`` holds the tokens
     joined by a space; ``Decoder`` can also give readable text.  A null text counts as empty and has no ids.
@@ -247,16 +260,16 @@ def encode_texts(docs: DataFrame, tokenizer_path: str, text_col: str = "text") -
 
     def start():
         tokenizer = _loaded(str(tokenizer_path))
-        tokens = {i: token for token, i in tokenizer.ids.items()}
+        tokens = {i: token for token, i in tokenizer.ids.items()} if decode else {}
 
         def run(texts: list[str | None]) -> list:
             made = [tokenizer.encode(t or "") for t in texts]
             ends = np.cumsum([0, *map(len, made)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(ends, pa.array(np.concatenate(made)))
-            return [ids, [Decoder(tokens).feed(m.tolist()) for m in made]]
+            return [ids, [Decoder(tokens).feed(m.tolist()) for m in made]] if decode else [ids]
         return run
 
-    return append_columns(docs, text_col, RESULTS, start)
+    return append_columns(docs, text_col, RESULTS + ", decoded string" * decode, start)
 
 
 _LOADED: dict[str, WordTokenizer] = {}

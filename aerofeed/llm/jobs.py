@@ -72,7 +72,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 
 def word_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's word-level token ids and of the text decoded from them."""
-    done = encode_texts(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"))
+    done = encode_texts(documents(spark, data_dir), tokenizer_file("word_bpe_49k.json"), decode=True)
     return done.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                        F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -7,6 +7,7 @@ import sys
 import pytest
 from tokenizers import Tokenizer
 
+from aerofeed.llm import bpe
 from aerofeed.llm.bpe import Decoder, Merges, WordTokenizer, encode_texts, transduce
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -99,7 +100,15 @@ def test_decoder_waits_for_whole_characters(own):
 def test_rows(spark, library):
     rows = [(1, "one two", "x"), (None, None, None), (2, "", "y")]
     df = spark.createDataFrame(rows, "doc_id long, text string, IDS string")
-    got = [(r.doc_id, r.ids, r.decoded) for r in encode_texts(df, PATH).collect()]
+    got = [(r.doc_id, r.ids, r.decoded) for r in encode_texts(df, PATH, decode=True).collect()]
     want = library.encode("one two", add_special_tokens=False)
     assert got == [(1, want.ids, "one</w> two</w>"), (None, [], ""), (2, [], "")]
+    assert encode_texts(df, PATH).columns == ["doc_id", "text", "ids"]
     assert encode_texts(df.limit(0), PATH).count() == 0
+
+
+def test_forgotten_words_are_encoded_again(own, library, monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED", 5)
+    monkeypatch.setattr(bpe, "PAIRS", 20)
+    text = " ".join(f"word{k % 13} the {k}th" for k in range(200))
+    assert own.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
