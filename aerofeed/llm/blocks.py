@@ -32,16 +32,21 @@ _ARROW = pa.schema([("bucket", pa.int32()), ("block", pa.int32()),
 def id_blocks(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, int]:
     """Documents as ``block``, ``id``, ``data`` (UTF-8) and ``row`` (the other columns); and the number of blocks.
 
-    A lower id never lies in a later block.  Bounds are quantiles of the ids, so that blocks
-    hold about equally many documents.  A null id becomes ``NO_ID``.
+    A lower id never lies in a later block.  Bounds are quantiles of the ids by size, so that a block
+    holds at most about twice the mean number of bytes, or one text of any length with its
+    neighbours.  Rows with one id lie in one block.  A null id becomes ``NO_ID``.
     """
     spark = docs.sparkSession
     docs = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != text_col]).alias("row"),
                        F.coalesce(F.col(f"`{id_col}`").cast("long"), F.lit(NO_ID)).alias("id"),
                        F.col(f"`{text_col}`").cast("binary").alias("data"))
-    size = docs.agg(F.sum(F.octet_length("data"))).first()[0] or 0
+    found = docs.agg(F.sum(F.octet_length("data")).alias("size"), F.count("*").alias("rows")).first()
+    size = found["size"] or 0
     n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), size // BLOCK_BYTES + 1)
-    cuts = docs.agg(F.percentile_approx("id", [i / n for i in range(1, n)] or [0.5], max(10_000, 10 * n))).first()[0]
+    # An id counts once, and again for each mean text size that its text is long.
+    more = F.floor(F.coalesce(F.octet_length("data"), F.lit(0)) / max(1, size // max(1, found["rows"])))
+    sizes = docs.select("id", F.explode(F.sequence(F.lit(0).cast("long"), more)))
+    cuts = sizes.agg(F.percentile_approx("id", [i / n for i in range(1, n)] or [0.5], max(10_000, 10 * n))).first()[0]
     bounds = np.unique(np.array(cuts or [], dtype=np.int64))
 
     @F.pandas_udf("int")

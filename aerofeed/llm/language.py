@@ -8,7 +8,6 @@ is much farther from all of them than texts of like length in the learned langua
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,7 +20,6 @@ RESULTS = "lang_pred string, score double, rejected boolean"
 UNDETERMINED = "und"
 
 _CELLS = 1 << 12
-_LETTER = re.compile(r"[^\W\d_]")
 #: Blanks ASCII that is no letter; bytes of other characters stay.
 _LETTERS = bytes(b if b >= 128 or 97 <= b <= 122 or 65 <= b <= 90 else 32 for b in range(256))
 
@@ -42,8 +40,8 @@ class LanguageModel:
 
     def predict(self, texts: list[str]) -> list[tuple[str, float, bool]]:
         """Language, similarity and whether the text is rejected, for each text."""
-        if not texts:
-            return []
+        if not texts or not self.languages:
+            return [(UNDETERMINED, 0.0, False)] * len(texts)
         counts = np.array([trigram_counts(t) for t in texts], np.float32)
         limits = np.interp(np.log2(np.maximum(counts.sum(axis=1), 1)), np.arange(len(self.limits)), self.limits)
         near = _scaled(np.log1p(counts) * self.weights) @ self.centroids.T
@@ -58,7 +56,8 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
 
     Copies of a text count once, and each language gives at least one text.  Rows without a text,
     a letter or a label teach nothing.  The sample is drawn by a hash of
-    the text, so equal tables give equal models.  Raises ``ValueError`` if nothing is left.
+    the text, so equal tables give equal models.  If nothing is left, the model knows no language:
+    every text is ``und``, and those with a letter are not rejected.
     """
     labelled = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang")).filter(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
@@ -66,7 +65,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     found = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"), F.min(draw).alias("least"))
     found = found.orderBy(F.desc("texts"), "lang").limit(rows).collect()
     if not found:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel(np.ones(_CELLS, np.float32), np.empty((0, _CELLS), np.float32), [], np.zeros(1))
     each = max(1, rows // len(found))
     share = F.create_map(*[x for r in found for x in (F.lit(r.lang), F.lit(max(each / max(1, r.texts), r.least)))])
     sample = labelled.filter(draw <= share[F.col("lang")]).select("lang", "text").distinct().limit(2 * rows).collect()
@@ -141,7 +140,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "t
 
         def run(texts: list[str | None]) -> list[list]:
             found = [(UNDETERMINED, 0.0, True)] * len(texts)
-            spoken = [k for k, t in enumerate(texts) if t and _LETTER.search(t)]
+            spoken = [k for k, t in enumerate(texts) if t and any(map(str.isalpha, t))]
             for a in range(0, len(spoken), 500):
                 part = spoken[a:a + 500]
                 for k, made in zip(part, known.predict([texts[k] for k in part])):

@@ -30,13 +30,15 @@ _GRAM = 16
 _PIECE = 1 << 20
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 50) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 50,
+                   whole_characters: bool = False) -> DataFrame:
     """Add ``spans`` (removed byte ranges, maximal and ascending) and ``kept`` (the other bytes).
 
     Texts count as UTF-8 bytes, a null text as empty.  Documents with equal ids, and those
     with null ids, remove nothing from each other; a null id counts as smaller than any
     other.  All rows with one id are handled by one task.  Columns named ``spans`` or
-    ``kept`` are replaced.  ``kept`` may start or end inside a character.
+    ``kept`` are replaced.  A span may start or end inside a character, and ``kept`` then holds the
+    other part; with ``whole_characters``, spans take in the characters that they cut.
     """
     if min_bytes < 2 * _GRAM:
         raise ValueError(f"min_bytes must be at least {2 * _GRAM}")
@@ -70,9 +72,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         spans, kept = [], []
         for i, data in enumerate(datas):
             if i in removed:
-                edges = np.flatnonzero(np.diff(removed[i], prepend=False, append=False)).reshape(-1, 2)
+                gone = _whole_characters(data, removed[i]) if whole_characters else removed[i]
+                edges = np.flatnonzero(np.diff(gone, prepend=False, append=False)).reshape(-1, 2)
                 spans.append([{"start": a, "end": b} for a, b in edges.tolist()])
-                data = np.frombuffer(data, np.uint8)[~removed[i]].tobytes()
+                data = np.frombuffer(data, np.uint8)[~gone].tobytes()
             else:
                 spans.append([])
             kept.append(data)
@@ -86,6 +89,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     return B.original(done, docs.columns, text_col, "spans", "kept")
 
 
+def _whole_characters(data: bytes, chosen: np.ndarray) -> np.ndarray:
+    """The bytes of all characters of which a byte is chosen."""
+    starts = np.union1d([0], np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80))
+    return np.repeat(np.logical_or.reduceat(chosen, starts), np.diff(starts, append=len(data)))
+
+
 def anchor_runs(data: bytes, min_bytes: int):
     """Yield starts, lengths and anchors of runs of string starts that have one anchor."""
     grams = min_bytes - _GRAM + 1

@@ -4,7 +4,6 @@ import os
 import re
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -45,10 +44,12 @@ def test_languages(spark):
     model = fit_languages(spark.createDataFrame(rows[::2] + [("en", None), (None, "x"), ("de", "123")], "lang string, text string"))
     got = identify_languages(spark.createDataFrame(rows[1::2], "lang string, text string"), model)
     assert got.filter("lang = lang_pred and not rejected and score between 0 and 1").count() == 60
-    odd = identify_languages(texts(spark, [(1, None), (2, ""), (3, "12 !?"), (4, "жук " * 50)]), model).collect()
-    assert [r.lang_pred for r in odd[:3]] == ["und"] * 3 and all(r.rejected for r in odd)
-    with pytest.raises(ValueError):
-        fit_languages(spark.createDataFrame([], "lang string, text string"))
+    rows = texts(spark, [(1, None), (2, ""), (3, "12 !?"), (4, "½ 10² 3³ Ⅷ"), (5, "жук " * 50)])
+    odd = identify_languages(rows, model).collect()
+    assert [r.lang_pred for r in odd[:4]] == ["und"] * 4 and all(r.rejected for r in odd)
+    nothing = fit_languages(spark.createDataFrame([], "lang string, text string"))
+    got = [(r.lang_pred, r.rejected) for r in identify_languages(rows, nothing).collect()]
+    assert got == [("und", True)] * 4 + [("und", False)]
 
 
 def test_unlearned_languages_are_rejected_despite_short_training_texts(spark):

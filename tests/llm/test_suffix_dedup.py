@@ -5,6 +5,9 @@ import random
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from aerofeed.llm.blocks import id_blocks
 from aerofeed.llm.suffix_array import common_prefixes, suffix_array
 from aerofeed.llm.suffix_dedup import remove_repeats
 
@@ -72,3 +75,25 @@ def test_extra_columns_and_empty_tables(spark):
     assert bytes(rows[1].kept).decode() == long and rows[2].kept == b""
     assert [tuple(s) for s in rows[2].spans] == [(0, len(long))]
     assert remove_repeats(df.limit(0)).count() == 0
+
+
+def test_whole_characters_go(spark):
+    shared = "é" * 40
+    rows = [(1, f"a{shared}b"), (2, "x�ê" + shared + "🎉�")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    # ê and é start with the same byte, so the repeat may begin inside a character.
+    got = {r.doc_id: r for r in remove_repeats(df, whole_characters=True).collect()}
+    assert bytes(got[2].kept).decode() == "x�ê🎉�" and [tuple(s) for s in got[2].spans] == [(6, 86)]
+    df = spark.createDataFrame([(1, "é" * 40 + "ê"), (2, "è" + "é" * 39 + "ë")], "doc_id long, text string")
+    parts, whole = (remove_repeats(df, whole_characters=w).filter("doc_id = 2").first() for w in (False, True))
+    assert bytes(parts.kept) == "è".encode() + "ë".encode()[1:]
+    assert bytes(whole.kept).decode() == "è"
+
+
+def test_blocks_are_cut_by_bytes(spark):
+    rows = [(k, "x" * (200_000 if 400 <= k < 420 else 100)) for k in range(1000)]
+    texts, _ = id_blocks(spark.createDataFrame(rows, "doc_id long, text string"), "doc_id", "text")
+    sizes = [r[0] for r in texts.groupBy("block").agg(F.sum(F.octet_length("data"))).collect()]
+    assert max(sizes) <= 2 * sum(sizes) / 8 + 200_000 and len(sizes) > 4
+    order = texts.groupBy("block").agg(F.min("id"), F.max("id")).orderBy("block").collect()
+    assert all(a[2] < b[1] for a, b in zip(order, order[1:]))
