@@ -20,7 +20,10 @@ from aerofeed.session import run_dir
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose language is recognised; the labels among them teach the languages."""
+    """Keep documents whose language is recognised; the labels among them teach the languages.
+
+    Without any label, every document with a letter stays.
+    """
     model = fit_languages(docs)
     return identify_languages(docs, model).filter("not rejected").select(docs.columns)
 
@@ -39,11 +42,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut strings of 50 bytes that an earlier document holds; parts of characters go with them."""
-    done = remove_repeats(docs)
-    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.regexp_replace(
-        F.make_valid_utf8(F.col("kept").cast("string")), "�", ""))
-    done = done.withColumn("text", text)
+    """Cut passages of 200 bytes that an earlier document holds; a document made of them alone goes.
+
+    Shorter repeats are turns of phrase that unrelated documents share.
+    """
+    done = remove_repeats(docs, min_bytes=200, whole_characters=True)
+    done = done.filter((F.size("spans") == 0) | (F.octet_length("kept") > 0))
+    done = done.withColumn("text", F.when(F.size("spans") == 0, F.col("text")).otherwise(F.col("kept").cast("string")))
     if "n_chars" in docs.columns:
         done = done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return done.select(docs.columns)
@@ -57,7 +62,7 @@ def without_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def with_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each document's token ids."""
-    return encode_texts(docs, tokenizer_file("word_bpe_49k.json")).drop("decoded")
+    return encode_texts(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [
