@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerofeed.llm.columns import return_memory
+
 #: Bytes of text in a block; a task holds one block at a time.
 BLOCK_BYTES = 8 << 20
 
@@ -117,4 +119,6 @@ def ordered(group: pa.Table) -> tuple[pa.Table, np.ndarray, list[bytes]]:
 
 
 def texts(group: pa.Table) -> list[bytes]:
+    """The texts of a block, after the memory of the block before is given back."""
+    return_memory()
     return [x or b"" for x in group.column("data").to_pylist()]

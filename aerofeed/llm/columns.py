@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
@@ -54,6 +55,7 @@ def append_columns(df: DataFrame, text_col: str, results: str,
                           for values, field in zip(made, arrow)]
                 yield pa.RecordBatch.from_arrays([*part.columns[len(also):], *arrays],
                                                  names=[*part.schema.names[len(also):], *arrow.names])
+        return_memory()
 
     return df.mapInArrow(run, out)
 
@@ -66,3 +68,14 @@ def slices(batch: pa.RecordBatch, text_col: str, most_bytes: int = 8 << 20) -> I
     for a, b in zip(cuts, cuts[1:]):
         if b > a:
             yield batch.slice(a, b - a)
+
+
+def return_memory() -> None:
+    """Give freed memory back to the system.
+
+    Spark keeps a Python worker for later tasks, next to the executor's JVM; what a task freed
+    would otherwise stay with the worker.
+    """
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # glibc only
+        trim(0)
