@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from aerofeed import schemas as S
 from aerofeed import session as SS
 from aerofeed.operators import positions as P
+from aerofeed.sources.tables import path_exists
 
 
 def bulk_lines(docs: DataFrame, index: str = S.INDEX, keep: Sequence[str] = ()) -> DataFrame:
@@ -150,6 +151,8 @@ def read_newest(spark: SparkSession, table_path: str, schema: T.StructType, key:
     rest = [c for c in schema.names if c not in key]
     written = F.coalesce("written_at", F.timestamp_seconds(F.lit(0)))
     newest = F.max_by(F.struct(*rest, "removed"), written)
+    if not path_exists(spark, table_path):  # no batch has written anything yet
+        return spark.createDataFrame([], schema)
     rows = spark.read.schema(full).parquet(table_path).groupBy(*key).agg(newest.alias("_newest"))
     return rows.filter("_newest.removed is not true").select(*key, *[f"_newest.{c}" for c in rest]).select(schema.names)
 

@@ -95,7 +95,7 @@ def test_stateful_views_survive_restarts(spark, sf001, tmp_path):
     views = {
         "counts": (ST.window_counts_updates, ST.window_counts_table),
         "latest": (ST.latest_position_updates, ST.latest_position_table),
-        "points": (ST.leg_point_updates, lambda s, o: ST.legs_table(s, o)),
+        "legs": (ST.flight_leg_updates, ST.legs_table),
     }
     for name, (updates, table) in views.items():
         split, whole = str(tmp_path / f"{name}-split"), str(tmp_path / f"{name}-whole")
