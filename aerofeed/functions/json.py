@@ -116,3 +116,41 @@ def typed_field_sql(rec: str, name: str) -> str:
 
 def is_object(v: Column) -> Column:
     return F.schema_of_variant(v).startswith("OBJECT")
+
+
+#: Stands before a number that was turned into text; no feed text starts like this.
+_NUMBER_TAG = "\u0001n:"
+
+
+def with_tagged_numbers(text: Column) -> Column:
+    """Valid JSON ``text`` with every number as a tagged string, so that parsing keeps its spelling.
+
+    Spark's parsers turn ``1.50`` into 1.5 and round long numbers.
+    """
+    # Without escaped backslashes and quotes, a string ends at the next quote.
+    plain = F.replace(F.replace(text, F.lit("\\\\"), F.lit("\u0003")), F.lit('\\"'), F.lit("\u0004"))
+    marked = F.regexp_replace(plain, r'("[^"]*+")|(-?[0-9][0-9.eE+-]*+)', "$1\u0001$2\u0002")
+    quoted = F.replace(F.replace(marked, F.lit("\u0001\u0002"), F.lit("")), F.lit("\u0001"), F.lit('"\\u0001n:'))
+    quoted = F.replace(quoted, F.lit("\u0002"), F.lit('"'))
+    return F.replace(F.replace(quoted, F.lit("\u0004"), F.lit('\\"')), F.lit("\u0003"), F.lit("\\\\"))
+
+
+def without_tags(text: Column) -> Column:
+    """JSON text with its tagged numbers as numbers again, spelled as they were."""
+    return F.regexp_replace(text, r'"\\u0001n:([^"]*+)"', "$1")
+
+
+def untagged(value: Column) -> Column:
+    """The spelling of a number, from the value of a tagged string; other text as it is."""
+    return F.replace(value, F.lit(_NUMBER_TAG), F.lit(""))
+
+
+def number_kind_sql(k: str) -> str:
+    """SQL condition: the type name in column ``k`` is that of a number."""
+    return _NUMBER_SQL.format(k=k)
+
+
+def may_lose_digits(text: Column) -> Column:
+    """Whether JSON ``text`` holds a number of many digits, or one in a text field of a record."""
+    fields = "|".join(S.STRING_FIELDS)
+    return text.rlike(rf'[0-9]{{16}}|[0-9.]{{17}}|"(?:{fields})"\s*:\s*-?[0-9]')

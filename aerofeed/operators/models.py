@@ -36,11 +36,14 @@ def status_classifier(idx: DataFrame, split: int = STATUS_SPLIT, seed: int = 7)
     """Train on reports before ``split`` and predict the status of later reports from alt, speed, heading.
 
     A random forest over the three motion features; the label index is fitted on the
-    training rows.  Returns ``doc_id`` and ``predicted`` for every test report.
+    training rows.  Returns ``doc_id`` and ``predicted`` for every test report; without training
+    rows, nothing is predicted.
     """
     ex = status_examples(idx)
     train = ex.filter(F.col("updated") < split)
     test = ex.filter((F.col("updated") >= split) & (F.col("updated") < TM.EPOCH_SECONDS_LIMIT))
+    if train.isEmpty():
+        return test.select("doc_id", F.lit(None).cast("string").alias("predicted"))
     labels = StringIndexer(inputCol="label_text", outputCol="label", stringOrderType="alphabetAsc")
     features = VectorAssembler(inputCols=["alt", "speed", "dir_f"], outputCol="features")
     forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=30, maxDepth=8, seed=seed)
@@ -61,8 +64,10 @@ def position_clusters(idx: DataFrame, k: int = 12, seed: int = 11) -> DataFrame:
                    (x / G.EARTH_RADIUS_KM).alias("x"), (y / G.EARTH_RADIUS_KM).alias("y"),
                    (z / G.EARTH_RADIUS_KM).alias("z"))
     vec = VectorAssembler(inputCols=["x", "y", "z"], outputCol="features").transform(pts)
-    model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
-    assigned = model.transform(vec)
+    if vec.isEmpty():
+        assigned = vec.withColumn("cluster", F.lit(0))
+    else:
+        assigned = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(vec).transform(vec)
     stats = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("reports"), F.countDistinct("hex_n").alias("aircraft"),
         F.avg("x").alias("_x"), F.avg("y").alias("_y"), F.avg("z").alias("_z"))

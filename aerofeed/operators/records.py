@@ -46,12 +46,13 @@ def message_doc_id(topic: str = "topic", partition: str = "partition", offset: s
 
 
 def judge(df: DataFrame, rec: str = "_rec", well_formed: Column | None = None,
-          drop_rec: bool = True, with_fields: bool = True) -> DataFrame:
+          drop_rec: bool = True, with_fields: bool = True, text: Column | None = None) -> DataFrame:
     """Add ``outcome`` and the 20 typed record fields (NULL unless accepted).
 
     ``rec`` is a VARIANT column holding the parsed payload (NULL when it did not parse);
     ``well_formed`` says the payload was exactly one JSON object.  The checks apply in
-    order: malformed, then a missing key, then a wrongly typed non-null value.
+    order: malformed, then a missing key, then a wrongly typed non-null value.  With the
+    payload's ``text``, a number in a text field keeps its spelling.
 
     The work is split over projections so the optimizer keeps the parsed value and each
     field's type name as computed columns instead of repeating them in every check.  The
@@ -71,8 +72,22 @@ def judge(df: DataFrame, rec: str = "_rec", well_formed: Column | None = None,
     outcome = (f"CASE WHEN NOT _ok THEN '{S.MALFORMED}' WHEN {missing} THEN '{S.MISSING_FIELDS}' "
                f"WHEN {mismatch} OR {infinite} THEN '{S.TYPE_MISMATCH}' ELSE '{S.ACCEPTED}' END AS _outcome")
     keep = [c for c in df.columns if not (drop_rec and c == rec)]
-    staged = staged.selectExpr(*[f"`{c}`" for c in df.columns], outcome)
-    typed = "".join(f", '{f}', CASE WHEN _outcome = '{S.ACCEPTED}' THEN {J.typed_field_sql(rec, f)} END"
+    spelled = with_fields and text is not None
+    if spelled:
+        numbers = F.expr(" OR ".join(J.number_kind_sql(f"_k_{f}") for f in S.STRING_FIELDS))
+        schema = ", ".join(f"{f} string" for f in S.STRING_FIELDS)
+        # Only the few records with a number in a text field are parsed again.
+        staged = staged.withColumn("_spelled", F.when(numbers, F.from_json(J.with_tagged_numbers(text), schema)))
+        for f in S.STRING_FIELDS:
+            staged = staged.withColumn(f"_s_{f}", F.when(F.expr(J.number_kind_sql(f"_k_{f}")), J.untagged(F.col("_spelled")[f])))
+    texts = [f"_s_{f}" for f in S.STRING_FIELDS] if spelled else []
+    staged = staged.selectExpr(*[f"`{c}`" for c in df.columns], *texts, outcome)
+
+    def value(f: str) -> str:
+        found = J.typed_field_sql(rec, f)
+        return f"coalesce(_s_{f}, {found})" if f"_s_{f}" in texts else found
+
+    typed = "".join(f", '{f}', CASE WHEN _outcome = '{S.ACCEPTED}' THEN {value(f)} END"
                     for f in (S.RECORD_FIELDS if with_fields else ()))
     # The verdict comes out of a one-row generator: a later filter on ``outcome`` then
     # stays above it, instead of being pushed down with the parse inlined into it.
@@ -87,7 +102,7 @@ def classify_text(df: DataFrame, text: Column, ok_bytes: Column | None = None,
     ok = text.isNotNull() & J.starts_as_object(text)
     if ok_bytes is not None:
         ok = ok & ok_bytes
-    return judge(J.with_single_json_value(df, text, "_rec", guard=ok), with_fields=with_fields)
+    return judge(J.with_single_json_value(df, text, "_rec", guard=ok), with_fields=with_fields, text=text)
 
 
 def classify_messages(df: DataFrame, value_col: str = "value", with_fields: bool = True) -> DataFrame:
@@ -112,7 +127,7 @@ def classify_variants(df: DataFrame, element: str = "element", json_col: str | N
     object test is a look at its first character instead of a type walk of the value.
     """
     is_obj = F.col(json_col).startswith("{") if json_col else J.is_object(F.col(element))
-    return judge(df, element, is_obj, drop_rec=False)
+    return judge(df, element, is_obj, drop_rec=False, text=F.col(json_col) if json_col else None)
 
 
 def parse_records(df: DataFrame, value_col: str = "value") -> DataFrame:
@@ -186,15 +201,24 @@ def explode_records(df: DataFrame, body: str = "body") -> DataFrame:
     """One row per element of each snapshot's ``response`` array, with its zero-based ``pos``.
 
     Every element counts, whatever it holds.  ``element`` is the element as VARIANT and
-    ``record_json`` its JSON text; bad envelopes and empty arrays yield no rows.
+    ``record_json`` its JSON text; bad envelopes and empty arrays yield no rows.  Numbers of many
+    digits, and those in text fields, keep their spelling in ``record_json``.
     """
     env = parse_envelope(df, body)
     cols = [c for c in df.columns if c != body]
+    exact = F.from_json(J.with_tagged_numbers(F.col(body)), "response array<string>").getField("response")
+    env = env.withColumn("_exact", F.when((F.size("response") > 0) & J.may_lose_digits(F.col(body)), exact))
     # A plain posexplode would have its non-empty test pushed down with the parse inlined into it.
     return (
-        env.select(*cols, F.posexplode_outer("response").alias("pos", "element")).filter("pos is not null")
+        env.select(*cols, "_exact", F.posexplode_outer("response").alias("pos", "element")).filter("pos is not null")
         .withColumn("pos", F.col("pos").cast("long"))
+        .withColumn("_exact", F.get("_exact", F.col("pos").cast("int")))
         .withColumn("record_json", F.to_json("element"))
+        .withColumn("record_json", F.when(F.col("_exact").isNull(), F.col("record_json"))
+                    .when(F.col("record_json").rlike(r"^[{\[]"), J.without_tags(F.col("_exact")))
+                    .when(F.col("record_json").rlike("^[-0-9]"), J.untagged(F.col("_exact")))
+                    .otherwise(F.col("record_json")))  # a text element came without its quotes
+        .drop("_exact")
     )
 
 

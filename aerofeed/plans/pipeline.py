@@ -17,6 +17,8 @@ from aerofeed.operators import records as R
 from aerofeed.operators import repair as RP
 from aerofeed.operators import topic_health as H
 from aerofeed.sinks import index as I
+from aerofeed.sinks.batches import BatchTable
+from aerofeed.sinks.topic import publish
 from aerofeed.sources import read_index, read_snapshots, read_topic
 from aerofeed.sources.tables import path_exists, read_by_one_task, table_path
 from aerofeed.sources.topic import offset_range_filter
@@ -73,8 +75,20 @@ def feed_messages(snaps: DataFrame, topic: str = S.TOPIC) -> DataFrame:
 
 
 def feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every landed snapshot turned into topic messages (snapshot_id, pos, polled_at, topic, value)."""
-    return feed_messages(snapshots(spark, data_dir))
+    """Publish every landed snapshot's records to a new topic; returns the messages sent.
+
+    They carry ``snapshot_id``, ``pos``, ``polled_at``, ``topic`` and ``value``.
+    """
+    out = SS.run_dir(spark, "feed-to-topic")
+    sent = written(feed_messages(snapshots(spark, data_dir)), os.path.join(out, "sent"))
+    publish(sent, fmt="parquet", path=os.path.join(out, "topic"))
+    return sent
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back, so that several steps use it but it is computed once."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def feed_judged(snaps: DataFrame) -> DataFrame:
@@ -90,15 +104,15 @@ def feed_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.groupBy("snapshot_id").agg(F.count(F.lit(1)).alias("records"), *counts)
 
 
-def feed_documents(snaps: DataFrame) -> DataFrame:
-    judged = feed_judged(snaps).filter(F.col("outcome") == S.ACCEPTED)
+def judged_documents(judged: DataFrame) -> DataFrame:
+    """Documents of the accepted feed elements, with ids ``snapshot_id#pos``."""
     doc_id = F.concat(F.col("snapshot_id"), F.lit("#"), F.col("pos").cast("string"))
-    return R.project_documents(judged, doc_id)
+    return R.project_documents(judged.filter(F.col("outcome") == S.ACCEPTED), doc_id)
 
 
-def feed_rejects(snaps: DataFrame) -> DataFrame:
-    judged = feed_judged(snaps).filter(F.col("outcome") != S.ACCEPTED)
-    return judged.select("snapshot_id", "pos", F.col("outcome").alias("reason"), F.col("record_json").alias("element"))
+def judged_rejects(judged: DataFrame) -> DataFrame:
+    return judged.filter(F.col("outcome") != S.ACCEPTED).select(
+        "snapshot_id", "pos", F.col("outcome").alias("reason"), F.col("record_json").alias("element"))
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +121,7 @@ def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     The side table of the feed indexing job; with its documents it accounts for every
     element of every usable envelope.
     """
-    return feed_rejects(snapshots(spark, data_dir))
+    return judged_rejects(feed_judged(snapshots(spark, data_dir)))
 
 
 def feed_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,9 +130,9 @@ def feed_to_index(spark: SparkSession, data_dir: str) -> DataFrame:
     Rejected elements go to the quarantine table beside it (see :func:`feed_quarantine`).
     """
     index_path, quarantine_path = X.index_tables(SS.run_dir(spark, "feed-to-index"))
-    snaps = snapshots(spark, data_dir)
-    I.write_index(feed_documents(snaps), index_path, "feed")
-    I.write_part(feed_rejects(snaps), quarantine_path, "feed")
+    judged = feed_judged(snapshots(spark, data_dir))
+    I.write_index(judged_documents(judged), index_path, "feed")
+    I.write_part(judged_rejects(judged), quarantine_path, "feed")
     return I.read_documents(spark, index_path)
 
 
@@ -131,9 +145,11 @@ def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected messages with their payload and reason."""
-    judged = R.classify_messages(R.distinct_messages(messages(spark, data_dir)))
-    return R.quarantine(judged)
+    """Write the quarantine table: rejected messages with their payload and reason."""
+    _, path = X.index_tables(SS.run_dir(spark, "quarantine"))
+    judged = R.classify_messages(R.distinct_messages(messages(spark, data_dir)), with_fields=False)
+    I.write_part(I.stamped(R.quarantine(judged)), path, "topic")
+    return I.read_quarantine(spark, path)
 
 
 def topic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,8 +205,11 @@ def index_backfill(spark: SparkSession, data_dir: str, start=None, end=None) ->
 
 
 def index_bulk_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bulk-indexing action and source lines, one pair per document."""
-    return I.bulk_lines(topic_documents(spark, data_dir))
+    """Save the body of a bulk load as text; returns its action and source lines, one pair per document."""
+    out = SS.run_dir(spark, "bulk")
+    lines = written(I.bulk_lines(topic_documents(spark, data_dir)), os.path.join(out, "lines"))
+    I.save_bulk_text(lines, os.path.join(out, "body"))
+    return lines
 
 
 def index_write_plan(spark: SparkSession, data_dir: str, max_docs: int = 500, max_bytes: int = 5_000_000) -> DataFrame:
@@ -256,32 +275,46 @@ def index_archive(spark: SparkSession, data_dir: str, cutoff: int = ARCHIVE_CUTO
     return read_archive(spark, archive_path).select("doc_id", "day", "indexed_at", *S.RECORD_FIELDS)
 
 
-def upsert(existing: DataFrame, new_docs: DataFrame, now=None) -> DataFrame:
-    """Merge ``new_docs`` into ``existing`` by ``doc_id``; the new fields win entirely.
-
-    A document whose fields do not change keeps its ``indexed_at``, so merging the same
-    documents again changes nothing; new or changed documents get the write time.
-    """
+def changed_documents(existing: DataFrame, new_docs: DataFrame, now=None) -> DataFrame:
+    """The documents of ``new_docs`` that ``existing`` lacks or holds with other fields, with their write time."""
     now_c = F.current_timestamp() if now is None else F.lit(now).cast("timestamp")
-    old = existing.select("doc_id", "indexed_at", *S.RECORD_FIELDS, F.lit(True).alias("_old"))
-    new = new_docs.select("doc_id", *[F.col(f).alias("_n_" + f) for f in S.RECORD_FIELDS], F.lit(True).alias("_new"))
-    same = F.lit(True)
+    known = existing.select("doc_id", F.struct(*S.RECORD_FIELDS).alias("_known"))
+    new = new_docs.select("doc_id", *S.RECORD_FIELDS).join(known, "doc_id", "left")
+    same = F.col("_known").isNotNull()
     for f in S.RECORD_FIELDS:
-        same = same & F.col(f).eqNullSafe(F.col("_n_" + f))
-    take_new = F.col("_new").isNotNull() & (F.col("_old").isNull() | ~same)
-    j = old.join(new, "doc_id", "full").withColumn("_take_new", F.coalesce(take_new, F.lit(False)))
-    return j.select(
-        "doc_id",
-        F.when(F.col("_take_new"), now_c).otherwise(F.col("indexed_at")).alias("indexed_at"),
-        *[F.when(F.col("_take_new"), F.col("_n_" + f)).otherwise(F.col(f)).alias(f) for f in S.RECORD_FIELDS])
+        same = same & F.col(f).eqNullSafe(F.col("_known")[f])
+    return new.filter(~same).select("doc_id", now_c.alias("indexed_at"), *S.RECORD_FIELDS)
+
+
+def upsert(existing: DataFrame, changes: DataFrame) -> DataFrame:
+    """``existing`` with ``changes`` in place of the documents that they replace."""
+    kept = existing.select("doc_id", "indexed_at", *S.RECORD_FIELDS).join(changes, "doc_id", "left_anti")
+    return kept.unionByName(changes)
+
+
+def upsert_documents(table: BatchTable, new_docs: DataFrame, now=None) -> int:
+    """Merge documents into an index table by ``doc_id``; returns how many were new or changed.
+
+    Only these are written, as a part of their own: parts that exist stay untouched, and merging the
+    same documents again writes nothing.  The new fields win entirely.
+    """
+    changes = changed_documents(table.read(), new_docs, now).persist()
+    try:
+        if count := changes.count():
+            table.write(changes, f"upsert-{uuid.uuid4().hex[:12]}")
+        return count
+    finally:
+        changes.unpersist()
 
 
 def index_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored index with documents built from the topic merged in by ``doc_id``."""
-    merged = upsert(index(spark, data_dir), topic_documents(spark, data_dir))
-    out = os.path.join(SS.run_dir(spark, "index-upsert"), "index")
-    merged.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    """The stored index with documents built from the topic merged in by ``doc_id``.
+
+    The stored files stay as they are; new and changed documents are written next to them.
+    """
+    table = BatchTable(spark, os.path.join(SS.run_dir(spark, "index-upsert"), "changes"), S.INDEX_SCHEMA, ["doc_id"])
+    table.write(changed_documents(index(spark, data_dir), topic_documents(spark, data_dir)), "topic")
+    return upsert(index(spark, data_dir), table.read())
 
 
 def index_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,7 +346,8 @@ def topic_dedup_copy(spark: SparkSession, data_dir: str, out_path: str | None =
     copy.repartition("partition", "epoch_hour", "_block").drop("_block", "hour").write.mode("overwrite").partitionBy(
         "partition", "epoch_hour").parquet(path)
     hour = F.timestamp_seconds(F.col("epoch_hour") * 3600)
-    return spark.read.parquet(path).select(*S.MESSAGE_COLUMNS, hour.alias("hour"))
+    schema = T.StructType([*S.MESSAGE_SCHEMA.fields, T.StructField("epoch_hour", T.LongType())])
+    return spark.read.schema(schema).parquet(path).select(*S.MESSAGE_COLUMNS, hour.alias("hour"))
 
 
 # ------------------------------------------------------------------ topic reports

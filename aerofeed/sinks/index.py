@@ -5,16 +5,14 @@ document twice leaves one document.  Two targets are supported:
 
 * ``bulk_lines`` builds the action and source lines of an Elasticsearch ``_bulk`` body
   with ``to_json``; :func:`send_bulk` posts them from each partition in bounded requests.
-* :func:`write_part` writes one micro-batch (or one backfill) as a Parquet folder that
+* :func:`~aerofeed.sinks.batches.write_part` writes one micro-batch (or one backfill) as a Parquet folder that
   is overwritten as a whole when the same batch is written again; :func:`read_documents`
   reads such a table back: of each ``doc_id``, what was written last.
 """
 
 from __future__ import annotations
 
-import datetime
 import json
-import os
 from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +22,7 @@ from pyspark.sql import functions as F
 from aerofeed import schemas as S
 from aerofeed import session as SS
 from aerofeed.operators import positions as P
-from aerofeed.sources.tables import path_exists
+from aerofeed.sinks.batches import read_newest, stamped, write_part
 
 
 def bulk_lines(docs: DataFrame, index: str = S.INDEX, keep: Sequence[str] = ()) -> DataFrame:
@@ -128,35 +126,6 @@ def batch_part(batch_id: int) -> str:
     return f"stream-{int(batch_id):012d}"
 
 
-def write_part(df: DataFrame, table_path: str, part: str) -> None:
-    """Write ``df`` to ``table_path/part=<part>``, replacing that folder if it exists.
-
-    Writing the same batch again after a failure therefore leaves no duplicates.
-    """
-    df.write.mode("overwrite").parquet(os.path.join(table_path, f"part={part}"))
-
-
-def stamped(df: DataFrame) -> DataFrame:
-    """Add ``written_at``: of rows with one key, the one written last counts."""
-    return df.withColumn("written_at", F.lit(datetime.datetime.now(datetime.timezone.utc)))
-
-
-def read_newest(spark: SparkSession, table_path: str, schema: T.StructType, key: Sequence[str]) -> DataFrame:
-    """Read a table of batches with one row per ``key``: the one written last, unless it is marked ``removed``.
-
-    Rows without a time of writing are older than all others.
-    """
-    full = T.StructType([*schema.fields, T.StructField("written_at", T.TimestampType()),
-                         T.StructField("removed", T.BooleanType())])
-    rest = [c for c in schema.names if c not in key]
-    written = F.coalesce("written_at", F.timestamp_seconds(F.lit(0)))
-    newest = F.max_by(F.struct(*rest, "removed"), written)
-    if not path_exists(spark, table_path):  # no batch has written anything yet
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(full).parquet(table_path).groupBy(*key).agg(newest.alias("_newest"))
-    return rows.filter("_newest.removed is not true").select(*key, *[f"_newest.{c}" for c in rest]).select(schema.names)
-
-
 def read_documents(spark: SparkSession, table_path: str, schema: T.StructType = S.DOCUMENT_SCHEMA,
                    key: str = "doc_id") -> DataFrame:
     """Read a batch-written document table: of each ``key``, the document written last."""

@@ -1,4 +1,4 @@
-"""Publish landed feed snapshots to the topic as they arrive.
+"""Publish or index landed feed snapshots as they arrive.
 
 The snapshot source is a file stream, and the default sink is Spark's file sink, which
 records committed batches in its own log next to the output: together with the source
@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from aerofeed import schemas as S
-from aerofeed.plans.pipeline import feed_messages
+from aerofeed.plans.pipeline import feed_judged, feed_messages, judged_documents, judged_rejects
+from aerofeed.sinks import index as I
 
 
 def start_feed_stream(snapshots: DataFrame, out_dir: str, topic: str = S.TOPIC, fmt: str = "parquet",
@@ -31,3 +32,23 @@ def start_feed_stream(snapshots: DataFrame, out_dir: str, topic: str = S.TOPIC,
         writer = (msgs.writeStream.option("checkpointLocation", checkpoint)
                   .format(fmt).option("path", os.path.join(out_dir, "messages")))
     return writer.trigger(**(trigger or {"processingTime": "30 seconds"})).start()
+
+
+def start_feed_index_stream(snapshots: DataFrame, out_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Index the records of streamed snapshots without a topic.
+
+    ``out_dir`` receives ``index/``, ``quarantine/`` and ``checkpoint/``.  A batch that runs again after a
+    stop replaces what it wrote.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        judged = feed_judged(batch).persist()
+        try:
+            if not judged.isEmpty():
+                part = I.batch_part(batch_id)
+                I.write_part(I.stamped(judged_documents(judged)), os.path.join(out_dir, "index"), part)
+                I.write_part(judged_rejects(judged), os.path.join(out_dir, "quarantine"), part)
+        finally:
+            judged.unpersist()
+
+    return (snapshots.writeStream.foreachBatch(write).option("checkpointLocation", os.path.join(out_dir, "checkpoint"))
+            .trigger(**(trigger or {"processingTime": "30 seconds"})).start())

@@ -165,10 +165,10 @@ def test_upsert_law(spark, sf001):
     existing = pipeline.index(spark, sf001)
     new = pipeline.topic_documents(spark, sf001)
     at = dt.datetime(2030, 1, 1, tzinfo=dt.timezone.utc)
-    once = pipeline.upsert(existing, new, now=at)
-    twice = pipeline.upsert(once, new, now=dt.datetime(2031, 1, 1, tzinfo=dt.timezone.utc))
-    a, b = once.collect(), twice.collect()
-    assert same(a, b)
+    once = pipeline.upsert(existing, pipeline.changed_documents(existing, new, at))
+    again = pipeline.changed_documents(once, new, dt.datetime(2031, 1, 1, tzinfo=dt.timezone.utc))
+    assert again.isEmpty()
+    a = once.collect()
     ids = {r.doc_id for r in a}
     assert len(ids) == len(a)
     assert ids == {r.doc_id for r in existing.collect()} | {r.doc_id for r in new.collect()}
