@@ -1,7 +1,9 @@
-"""Flight legs from a stream of reports: a leg is written once it is closed, and mended if a late report arrives.
+"""Flight legs and emergency alerts from a stream of reports, mended if a late report arrives.
 
-A leg is closed when the stream's clock (the latest report time seen, less the allowed lateness) has
-passed its last report by more than the gap.  The state of an aircraft is its legs, not its reports.
+Both are runs of reports without a long silence.  A leg is written once it is closed: when the
+stream's clock (the latest report time seen, less the allowed lateness) has passed its last report by
+more than the gap.  An alert is written with its first message and grows.  The state of an aircraft
+is its runs, not its reports.
 """
 
 from __future__ import annotations
@@ -68,3 +70,29 @@ class FlightLegs(StatefulProcessor):
 
     def close(self) -> None:
         pass
+
+
+ALERTS = "hex string, squawk string, first_updated bigint, last_updated bigint, messages bigint, removed boolean"
+
+
+class EmergencyAlerts(StatefulProcessor):
+    """Emits the rows of ``ALERTS`` that an upsert by aircraft, code and start must apply."""
+
+    def __init__(self, gap: int):
+        self.gap = gap
+
+    def init(self, handle) -> None:
+        self.alerts = handle.getValueState("alerts", "first array<bigint>, last array<bigint>, messages array<bigint>")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        before = [(*alert, True) for alert in zip(*self.alerts.get() or ())]
+        points = [(at, at, n, False) for at, n in Counter(row["updated"] for row in rows).items()]
+        after = joined(before + points, self.gap)
+        starts = {first for first, *_ in after}
+        for alerts, removed in ([a for a in after if not a[3]], False), ([a for a in before if a[0] not in starts], True):
+            for first, last, messages, _ in alerts:
+                yield Row(hex=key[0], squawk=key[1], first_updated=first, last_updated=last, messages=messages, removed=removed)
+        self.alerts.update(tuple(map(list, zip(*after)))[:3])
+
+    def close(self) -> None:
+        pass

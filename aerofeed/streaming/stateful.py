@@ -24,12 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aerofeed import schemas as S
+from aerofeed.functions import json as J
 from aerofeed.functions import text as X
 from aerofeed.functions import time as TM
 from aerofeed.operators import records as R
 from aerofeed.sinks import index as I
 from aerofeed.sources.tables import path_exists
-from aerofeed.streaming.legs import LEGS, FlightLegs
+from aerofeed.streaming.legs import ALERTS, LEGS, EmergencyAlerts, FlightLegs
 from aerofeed.streaming.reports import CHANGES, FirstReports
 from aerofeed.streaming.seen import first_seen, use_state_variables
 
@@ -153,6 +154,37 @@ def flight_leg_updates(messages: DataFrame, gap: int = 1800, lateness: str = "10
         FlightLegs(gap), outputStructType=LEGS, outputMode="Update", timeMode="EventTime")
 
 
+#: Transponder codes for unlawful interference, lost radio contact and other emergencies.
+EMERGENCY_CODES = "7500", "7600", "7700"
+
+
+def emergency_messages(messages: DataFrame) -> DataFrame:
+    """Messages that carry an emergency code, an aircraft and a report time, whatever else they lack."""
+    text = F.col("value").cast("string")
+    rows = J.with_single_json_value(J.prepare(messages), text, "_rec", F.is_valid_utf8(text) & J.starts_as_object(text))
+    rows = rows.selectExpr(*S.MESSAGE_KEY, "value", *[f"{J.kind_sql('_rec', f)} AS _k_{f}" for f in ("hex", "squawk", "updated")],
+                           *[f"try_variant_get(_rec, '$.{f}', 'string') AS {f}" for f in ("hex", "squawk")],
+                           "try_variant_get(_rec, '$.updated', 'bigint') AS updated")
+    # Only a whole number is spelled like a code.
+    rows = rows.filter(F.trim("squawk").isin(*EMERGENCY_CODES) & F.col("_k_squawk").isin("STRING", "BIGINT")
+                       & (F.col("_k_updated") == "BIGINT") & TM.plausible_epoch(F.col("updated")))
+    spelled = J.untagged(F.from_json(J.with_tagged_numbers(text), "hex string")["hex"])
+    aircraft = F.when(F.col("_k_hex") == "STRING", F.col("hex")).when(F.expr(J.number_kind_sql("_k_hex")), spelled)
+    return rows.select(*S.MESSAGE_KEY, X.norm_code(aircraft).alias("hex_n"), F.trim("squawk").alias("squawk"),
+                       "updated").filter("hex_n is not null")
+
+
+def emergency_updates(messages: DataFrame, gap: int = 1800) -> DataFrame:
+    """Alerts for emergency codes, from the first message on; ``gap`` seconds of silence end an alert."""
+    found = counted_once(emergency_messages(messages), None)
+    return found.groupBy("hex_n", "squawk").transformWithState(
+        EmergencyAlerts(gap), outputStructType=ALERTS, outputMode="Update", timeMode="None")
+
+
+def emergency_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return read_upserts(spark, out_dir, ["hex", "squawk", "first_updated"], ALERTS)
+
+
 def reject_rate_updates(messages: DataFrame, width: int = 300, watermark: str | None = None) -> DataFrame:
     """Messages, and rejected ones by reason, per ``width``-second window of message time."""
     judged = R.classify_messages(distinct_stream(messages, watermark), with_fields=False)

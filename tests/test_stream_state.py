@@ -4,12 +4,15 @@ All flights are made up for the test.
 """
 
 import json
+import os
 import random
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from aerofeed import schemas as S
+from aerofeed.plans import streams
 from aerofeed.sinks.index import read_documents
 from aerofeed.sources import read_topic
 from aerofeed.streaming import stateful as ST
@@ -98,6 +101,42 @@ def test_first_reports_are_documents_of_the_index(spark, topic, tmp_path):
     assert catch_up((8, "A", 10), (3, "A", 10), (9, "B", 10)) == [("t-0-3", 10, 3.0), ("t-0-7", 5000, 7.0), ("t-0-9", 10, 9.0)]
 
 
+def test_emergencies_equal_plain_grouping(spark, sf001, odd):
+    for folder in sf001, odd:
+        found = {}
+        for m in pq.read_table(os.path.join(folder, "flight_messages.parquet")).to_pylist():
+            try:
+                r = json.loads(m["value"].decode(), parse_float=lambda text: text)
+            except (AttributeError, ValueError):
+                continue
+            if isinstance(r, dict) and type(r.get("updated")) is int and 0 <= r["updated"] < 10**11:
+                squawk, aircraft = (str(r[f]).strip() if type(r.get(f)) in (int, str) else "" for f in ("squawk", "hex"))
+                if squawk in ("7500", "7600", "7700") and aircraft:
+                    found[m["topic"], m["partition"], m["offset"]] = aircraft.upper(), squawk, r["updated"]
+        want = []
+        for aircraft, squawk, updated in sorted(found.values()):
+            if want and want[-1][:2] == (aircraft, squawk) and updated - want[-1][3] <= 1800:
+                want[-1] = *want[-1][:3], updated, want[-1][4] + 1
+            else:
+                want.append((aircraft, squawk, updated, updated, 1))
+        assert rows(streams.stream_emergencies(spark, folder)) == want
+
+
+def test_an_alert_starts_with_its_first_message(spark, tmp_path):
+    out, folder = str(tmp_path / "alerts"), str(tmp_path / "topic")
+
+    def catch_up(*reports):
+        messages = [(None, json.dumps({"hex": "A1", "squawk": 7700, "updated": at}).encode(), "t", 0, offset, None, 0)
+                    for offset, at in reports]
+        spark.createDataFrame(messages, S.MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        ST.start_upserts(ST.emergency_updates(read_topic(spark, folder, streaming=True)), out, ONCE).awaitTermination()
+        return rows(ST.emergency_table(spark, out))
+
+    assert catch_up((1, 5000)) == [("A1", "7700", 5000, 5000, 1)]
+    assert catch_up((2, 9000), (1, 5000)) == [("A1", "7700", 5000, 5000, 1), ("A1", "7700", 9000, 9000, 1)]
+    assert catch_up((3, 7200), (4, 4000)) == [("A1", "7700", 4000, 5000, 2), ("A1", "7700", 7200, 9000, 2)]
+
+
 def test_views_of_an_empty_topic(spark, topic, tmp_path):
     stream = topic()
     for k, (updates, table) in enumerate([(ST.window_counts_updates, ST.window_counts_table), (ST.flight_leg_updates, ST.legs_table),
