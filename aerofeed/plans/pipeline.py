@@ -144,11 +144,15 @@ def message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.message_outcomes(messages(spark, data_dir))
 
 
+def rejected_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected messages with their payload and reason."""
+    return R.quarantine(R.classify_messages(R.distinct_messages(messages(spark, data_dir)), with_fields=False))
+
+
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the quarantine table: rejected messages with their payload and reason."""
+    """Write the rejected messages to the quarantine table that lies next to an index; returns the table."""
     _, path = X.index_tables(SS.run_dir(spark, "quarantine"))
-    judged = R.classify_messages(R.distinct_messages(messages(spark, data_dir)), with_fields=False)
-    I.write_part(I.stamped(R.quarantine(judged)), path, "topic")
+    I.write_part(I.stamped(rejected_messages(spark, data_dir)), path, "topic")
     return I.read_quarantine(spark, path)
 
 

@@ -13,7 +13,7 @@ def logical(df) -> str:
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
-@pytest.mark.parametrize("job", [pipeline.message_outcomes, pipeline.topic_documents, pipeline.quarantine_rows])
+@pytest.mark.parametrize("job", [pipeline.message_outcomes, pipeline.topic_documents, pipeline.rejected_messages])
 def test_each_payload_is_parsed_once_without_python(spark, sf001, job):
     df = job(spark, sf001)
     assert logical(df).count("parseJson") == 1
