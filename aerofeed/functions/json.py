@@ -145,6 +145,11 @@ def untagged(value: Column) -> Column:
     return F.replace(value, F.lit(_NUMBER_TAG), F.lit(""))
 
 
+def untagged_sql(value: str) -> str:
+    """SQL for the spelling of the number in a tagged string."""
+    return f"substring({value}, {len(_NUMBER_TAG) + 1})"
+
+
 def number_kind_sql(k: str) -> str:
     """SQL condition: the type name in column ``k`` is that of a number."""
     return _NUMBER_SQL.format(k=k)

@@ -78,14 +78,14 @@ def judge(df: DataFrame, rec: str = "_rec", well_formed: Column | None = None,
         schema = ", ".join(f"{f} string" for f in S.STRING_FIELDS)
         # Only the few records with a number in a text field are parsed again.
         staged = staged.withColumn("_spelled", F.when(numbers, F.from_json(J.with_tagged_numbers(text), schema)))
-        for f in S.STRING_FIELDS:
-            staged = staged.withColumn(f"_s_{f}", F.when(F.expr(J.number_kind_sql(f"_k_{f}")), J.untagged(F.col("_spelled")[f])))
-    texts = [f"_s_{f}" for f in S.STRING_FIELDS] if spelled else []
-    staged = staged.selectExpr(*[f"`{c}`" for c in df.columns], *texts, outcome)
+    # The spelled values count only where the text field holds a number.
+    texts = [f"CASE WHEN {J.number_kind_sql('_k_' + f)} THEN _spelled.{f} END AS {f}" for f in S.STRING_FIELDS]
+    staged = staged.selectExpr(*[f"`{c}`" for c in df.columns], outcome,
+                               *([f"CASE WHEN _spelled IS NOT NULL THEN struct({', '.join(texts)}) END AS _spelled"] * spelled))
 
     def value(f: str) -> str:
         found = J.typed_field_sql(rec, f)
-        return f"coalesce(_s_{f}, {found})" if f"_s_{f}" in texts else found
+        return f"coalesce({J.untagged_sql('_spelled.' + f)}, {found})" if spelled and f in S.STRING_FIELDS else found
 
     typed = "".join(f", '{f}', CASE WHEN _outcome = '{S.ACCEPTED}' THEN {value(f)} END"
                     for f in (S.RECORD_FIELDS if with_fields else ()))
