@@ -92,11 +92,13 @@ IDENTITY_FIELDS = ("reg_number", "aircraft_icao", "flag")
 
 def identity_changes(idx: DataFrame) -> DataFrame:
     """Reports whose registration, type or flag differs from the last one given for the same address."""
-    d = with_aircraft(idx.filter(TM.plausible_epoch(F.col("updated"))))
+    d = with_aircraft(idx.filter(TM.plausible_epoch(F.col("updated")))).select(
+        "hex_n", "doc_id", "updated", *IDENTITY_FIELDS, _hour().alias("_bucket"))
+    d = Q.split_crowded(d, ["hex_n"], ["updated", "doc_id"], "_bucket")
     values = [F.struct(F.lit(f).alias("field"),
                        (X.norm_registration if f == "reg_number" else X.norm_code)(F.col(f)).alias("value"))
               for f in IDENTITY_FIELDS]
-    d = d.select("hex_n", "doc_id", "updated", _hour().alias("_bucket"), F.inline(F.array(*values))) \
+    d = d.select("hex_n", "doc_id", "updated", "_bucket", F.inline(F.array(*values))) \
         .filter("value is not null")
     d = Q.with_previous(d, ["hex_n", "field"], ["updated", "doc_id"], ["doc_id", "value"], "_bucket")
     return d.filter(F.col("value") != F.col("prev_value")).select(

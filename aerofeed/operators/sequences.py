@@ -14,6 +14,39 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from aerofeed.session import cut_lineage
+
+#: Rows of one key and bucket that a task sorts at a time; a busier bucket is split.
+BUCKET_ROWS = 1_000_000
+
+
+def split_crowded(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], bucket_col: str,
+                  most_rows: int | None = None, counted: DataFrame | None = None) -> DataFrame:
+    """Split the buckets in which one key has over ``most_rows`` rows (``BUCKET_ROWS`` by default).
+
+    ``bucket_col`` becomes a pair of the bucket and a part of it, still non-decreasing in
+    ``order_cols`` for each key.  Parts are ranges of the order itself, so even rows of one second
+    are spread over tasks; each holds about ``most_rows`` rows or fewer.  Only the rows of crowded
+    buckets are shuffled and stored for it.  Buckets are counted in ``counted``, if given: a frame
+    that is cheaper to compute and has the same buckets with at least as many rows.
+    """
+    most_rows = most_rows or BUCKET_ROWS
+    kb = [*key_cols, bucket_col]
+    sizes = (df if counted is None else counted).groupBy(*kb).agg(F.count(F.lit(1)).alias("_n"))
+    crowded = cut_lineage(sizes.filter(F.col("_n") > most_rows))
+    rows = crowded.agg(F.sum("_n")).first()[0]
+
+    def in_parts(part):
+        return F.struct(F.col(bucket_col).alias("bucket"), part.cast("int").alias("part"))
+
+    if not rows:
+        return df.withColumn(bucket_col, in_parts(F.lit(0)))
+    crowded = crowded.select(*kb)
+    ranges = df.join(crowded, kb, "left_semi").repartitionByRange(2 * rows // most_rows + 1, *kb, *order_cols)
+    # Sampled bounds may differ when a range shuffle is repeated; stored rows keep their part.
+    parts = cut_lineage(ranges.withColumn(bucket_col, in_parts(F.spark_partition_id())))
+    return df.join(crowded, kb, "left_anti").withColumn(bucket_col, in_parts(F.lit(0))).unionByName(parts)
+
 
 def offset_gaps(df: DataFrame, group_cols: Sequence[str], col: str, block_size: int = 1_000_000) -> DataFrame:
     """Runs of integers missing between the lowest and highest value of ``col`` per group.

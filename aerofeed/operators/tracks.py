@@ -77,7 +77,9 @@ def aircraft_track(idx: DataFrame) -> DataFrame:
     d = with_aircraft(idx.filter(TM.plausible_epoch(F.col("updated")) & F.col("lat").isNotNull()
                                  & F.col("lng").isNotNull()))
     reports = d.groupBy("hex_n", "updated", "lat", "lng", "alt").agg(F.min("doc_id").alias("doc_id"))
-    reports = reports.withColumn("_bucket", F.floor(F.col("updated") / 3600).cast("long"))
+    hour = F.floor(F.col("updated") / 3600).cast("long").alias("_bucket")
+    reports = Q.split_crowded(reports.select("*", hour), ["hex_n"], ["updated", "doc_id"], "_bucket",
+                              counted=d.select("hex_n", hour))
     numbered = P.number_within(reports, ["hex_n"], ["updated", "doc_id"], "_bucket", out_col="seq")
     return numbered.select(F.col("hex_n").alias("hex"), "seq", "doc_id", "updated", "lat", "lng", "alt")
 
