@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from aerofeed.llm import chat, warc
+from aerofeed.llm import chat, decontaminate, warc
 from aerofeed.llm.decontaminate import find_benchmark_text
 from aerofeed.llm.language import fit_languages, identify_languages
 from aerofeed.llm.quality import judge_quality
@@ -36,6 +36,30 @@ def test_benchmark_passages(spark):
     assert find_benchmark_text(docs.limit(0), items).isEmpty()
 
 
+def test_full_filter_only_costs_comparisons(spark, monkeypatch):
+    # Made-up texts of few words, so that nearly every place looks like a window of some item.
+    draw = np.random.default_rng(6)
+    made = lambda n: " ".join(draw.choice(list("abcdef"), n))
+    items = [(k, made(draw.integers(1, 40))) for k in range(60)]
+    rows = [(k, f"{made(30)} {items[k][1]} {made(30)}" if k % 3 else made(50)) for k in range(60)]
+    docs, bench = texts(spark, rows), spark.createDataFrame(items, "item_id int, text string")
+    want = []
+    for k, text in rows:
+        own, hit, found = text.split(), set(), set()
+        for item, other in items:
+            other = other.split()
+            size = min(4, len(other))
+            windows = {tuple(other[i:i + size]) for i in range(len(other) - size + 1)}
+            for i in range(len(own) - size + 1):
+                if tuple(own[i:i + size]) in windows:
+                    hit |= set(range(i, i + size))
+                    found.add(str(item))
+        want.append((k, hit, sorted(found)))
+    monkeypatch.setattr(decontaminate, "MOST_BITS", 1 << 7)
+    got = find_benchmark_text(docs, bench, window=4).orderBy("doc_id").collect()
+    assert [(r.doc_id, {i for h in r.hits for i in range(h.start, h.end)}, r["items"]) for r in got] == want
+
+
 def test_languages(spark):
     words = {"en": "the quick brown fox jumps over that lazy dog with some friends".split(),
              "de": "der schnelle braune fuchs springt über den faulen hund mit freunden".split()}
