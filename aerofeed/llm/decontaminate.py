@@ -14,6 +14,7 @@ Documents are read three times, however many items there are.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from aerofeed.llm.columns import append_columns, return_memory
+from aerofeed.llm.columns import append_columns, return_memory, slices
 from aerofeed.session import cut_lineage
 
 SPANS = ArrayType(StructType([StructField("start", IntegerType()), StructField("end", IntegerType())]))
@@ -31,7 +32,10 @@ RESULTS = f"n_words bigint, hits {SPANS.simpleString()}, items array<string>"
 
 #: Bits of the filter for each window of an item, and bits at most (64 MB).  A fuller filter names
 #: more places to compare, but misses none.
-BITS, MOST_BITS = 32, 1 << 29
+BITS, MOST_BITS = 64, 1 << 29
+
+#: Bits that a whole window sets in the filter.
+_PROBES = 6
 
 #: Words are counted by the first 16 bits of their hashes.
 _COUNTERS = 16
@@ -79,7 +83,7 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, text_col: str = "
 
 
 def _hashes(texts: list[list[bytes]]) -> np.ndarray:
-    return np.fromiter((xxh64_intdigest(w) for own in texts for w in own), "<u8", sum(map(len, texts)))
+    return np.fromiter(map(xxh64_intdigest, chain.from_iterable(texts)), "<u8", sum(map(len, texts)))
 
 
 def _word_counts(docs: DataFrame, text_col: str) -> np.ndarray:
@@ -87,14 +91,15 @@ def _word_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(1 << _COUNTERS, np.int64)
         for batch in batches:
-            for text in batch.column(0):
-                found += np.bincount(_hashes([words(text.as_py())]) >> np.uint64(64 - _COUNTERS), minlength=len(found))
+            for part in slices(batch, "text"):
+                h = _hashes([words(t) for t in part.column("text").to_pylist()])
+                found += np.bincount((h >> np.uint64(64 - _COUNTERS)).view(np.int64), minlength=len(found))
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(found[used])], names=["slot", "n"])
         return_memory()
 
-    counted = docs.select(F.col(f"`{text_col}`")).mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n"))
-    return _array(counted, 1 << _COUNTERS)
+    counted = docs.select(F.col(f"`{text_col}`").alias("text")).mapInArrow(count, "slot bigint, n bigint")
+    return _array(counted.groupBy("slot").agg(F.sum("n").alias("n")), 1 << _COUNTERS)
 
 
 def _array(values: DataFrame, size: int) -> np.ndarray:
@@ -158,13 +163,14 @@ def _bits(keys: np.ndarray, bits: int, *salt: int) -> np.ndarray:
 
 
 def _filter(windows: DataFrame, bits: int) -> np.ndarray:
-    """The filter: bits for the rarest words at their positions, and two bits for each whole window."""
+    """The filter: bits for the rarest words, for these at their positions, and for whole windows."""
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(1 << bits - 6, np.uint64)
         for batch in batches:
             sign, word = (batch.column(c).to_numpy().view(np.uint64) for c in ("sign", "word"))
             at, size = (batch.column(c).to_numpy().astype(np.uint64) for c in ("at", "size"))
-            for place in (_bits(word ^ _salt(at) ^ _salt(size), bits), _bits(sign, bits, 0), _bits(sign, bits, 1)):
+            whole = (_bits(sign, bits, k) for k in range(_PROBES))
+            for place in (_bits(word, bits), _bits(word ^ _salt(at) ^ _salt(size), bits), *whole):
                 np.bitwise_or.at(found, place >> np.uint64(6), np.uint64(1) << (place & np.uint64(63)))
         used = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(found[used].view(np.int64))], names=["slot", "n"])
@@ -176,7 +182,7 @@ def _filter(windows: DataFrame, bits: int) -> np.ndarray:
 
 def _mark_places(docs: DataFrame, text_col: str, windows: DataFrame) -> DataFrame:
     """Add ``n_words``, the places where a window of an item may lie as ``hits``, and empty ``items``."""
-    bits = int(min(MOST_BITS, max(1 << 16, BITS * windows.count()))).bit_length() - 1
+    bits = int(min(MOST_BITS, max(1 << 16, 2 * BITS * windows.count()))).bit_length() - 1
     spread = docs.sparkSession.sparkContext.broadcast(_filter(windows, bits))
     shapes = [(r["at"], r["size"]) for r in windows.select("at", "size").distinct().collect()]  # at most window ** 2
 
@@ -190,14 +196,18 @@ def _mark_places(docs: DataFrame, text_col: str, windows: DataFrame) -> DataFram
             split = [words(t) for t in texts]
             h, n = _hashes(split), np.array([len(own) for own in split], np.int64)
             after = np.cumsum(n)
+            rare = np.flatnonzero(has(_bits(h, bits)))
+            h_rare = h[rare]
             hits: list[list[dict[str, int]]] = [[] for _ in texts]
             for at, size in shapes:
-                begin = np.flatnonzero(has(_bits(h, bits, at, size))) - at
+                begin = rare[has(_bits(h_rare, bits, at, size))] - at
                 doc = np.searchsorted(after, begin + at, side="right")
                 begin, doc = (x[(begin >= (after - n)[doc]) & (begin + size <= after[doc])] for x in (begin, doc))
                 sign = _sign(h, begin, size)
-                same = has(_bits(sign, bits, 0)) & has(_bits(sign, bits, 1))
-                for k, a in zip(doc[same].tolist(), (begin - (after - n)[doc])[same].tolist()):
+                for k in range(_PROBES):
+                    same = has(_bits(sign, bits, k))
+                    begin, doc, sign = begin[same], doc[same], sign[same]
+                for k, a in zip(doc.tolist(), (begin - (after - n)[doc]).tolist()):
                     hits[k].append({"start": a, "end": a + size})
             return [n.tolist(), hits, [[] for _ in texts]]
         return run
