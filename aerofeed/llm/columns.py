@@ -31,12 +31,13 @@ def without_results(df: DataFrame, results: str) -> DataFrame:
 
 
 def append_columns(df: DataFrame, text_col: str, results: str,
-                   start: Callable[[], Callable[..., list]], also: Sequence[str] = ()) -> DataFrame:
+                   start: Callable[[], Callable[..., list]], also: Sequence[str] = (),
+                   most_bytes: int = 8 << 20) -> DataFrame:
     """Add ``results`` (DDL) to each row of ``df``, computed from its text column.
 
     ``start()`` runs once per task and returns a function from a batch's texts, and its values
-    of the columns ``also``, to one list per result column.  Input columns named like a result
-    are replaced by it.
+    of the columns ``also``, to one list per result column.  It gets about ``most_bytes`` of text at
+    a time.  Input columns named like a result are replaced by it.
     """
     schema = StructType.fromDDL(results)
     if text_col.lower() in {name.lower() for name in schema.names}:
@@ -49,7 +50,7 @@ def append_columns(df: DataFrame, text_col: str, results: str,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = start()
         for batch in batches:
-            for part in slices(batch, text_col):
+            for part in slices(batch, text_col, most_bytes):
                 made = step(part.column(text_col).to_pylist(), *(part.column(k).to_pylist() for k in range(len(also))))
                 arrays = [values if isinstance(values, pa.Array) else pa.array(values, field.type)
                           for values, field in zip(made, arrow)]

@@ -40,6 +40,9 @@ _PROBES = 6
 #: Words are counted by the first 16 bits of their hashes.
 _COUNTERS = 16
 
+#: Text of documents that a task splits into words at a time.
+_TEXT_BYTES = 1 << 20
+
 #: Windows in a batch of rows.
 _ROWS = 20_000
 
@@ -91,7 +94,7 @@ def _word_counts(docs: DataFrame, text_col: str) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = np.zeros(1 << _COUNTERS, np.int64)
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", _TEXT_BYTES):
                 h = _hashes([words(t) for t in part.column("text").to_pylist()])
                 found += np.bincount((h >> np.uint64(64 - _COUNTERS)).view(np.int64), minlength=len(found))
         used = np.flatnonzero(found)
@@ -212,7 +215,7 @@ def _mark_places(docs: DataFrame, text_col: str, windows: DataFrame) -> DataFram
             return [n.tolist(), hits, [[] for _ in texts]]
         return run
 
-    return append_columns(docs, text_col, RESULTS, start)
+    return append_columns(docs, text_col, RESULTS, start, most_bytes=_TEXT_BYTES)
 
 
 def _passages(marked: DataFrame) -> DataFrame:
