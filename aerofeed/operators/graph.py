@@ -105,10 +105,9 @@ def _aitken(x0: DataFrame, x1: DataFrame, x2: DataFrame) -> DataFrame:
     j = (x2.join(x1.withColumnRenamed("rank", "_r1"), "node").join(x0.withColumnRenamed("rank", "_r0"), "node"))
     d1 = F.col("_r1") - F.col("_r0")
     d2 = F.col("rank") - F.col("_r1")
-    ratio = d2 / d1
-    usable = (F.abs(d1) > F.lit(1e-300)) & (ratio > 0) & (ratio < 0.99)
-    return j.select("node", F.when(usable, F.col("rank") + d2 * ratio / (1 - ratio)).otherwise(F.col("rank"))
-                    .alias("rank"))
+    ratio = F.try_divide(d2, d1)  # null where a node no longer changes
+    limit = F.col("rank") + F.try_divide(d2 * ratio, 1 - ratio)
+    return j.select("node", F.when((ratio > 0) & (ratio < 0.99), limit).otherwise(F.col("rank")).alias("rank"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -110,6 +110,12 @@ def test_unfinished_ranks_raise(spark):
         pagerank(edges, max_iter=5)
 
 
+def test_ranks_while_one_node_no_longer_changes(spark):
+    edges = spark.createDataFrame([("A", "B", 1.0), ("B", "A", 1.0), ("C", "A", 1.0)], "src string, dst string, weight double")
+    ranks = {r.node: r.rank for r in pagerank(edges, tol=1e-4).collect()}
+    assert ranks == pytest.approx({"A": 0.486486, "B": 0.463514, "C": 0.05}, abs=1e-3)
+
+
 def test_live_offsets_name_every_partition():
     assert json.loads(kafka_offsets("t", {1: 7}, 3, -2)) == {"t": {"0": -2, "1": 7, "2": -2}}
 
