@@ -67,20 +67,24 @@ def suffix_array(text: np.ndarray, wanted: np.ndarray, depth: int) -> np.ndarray
 
 
 def _sorted(text: np.ndarray, at: np.ndarray, depth: int) -> np.ndarray:
-    """Positions by the ``depth`` bytes that follow them: 16 at a time, for as long as they are equal."""
+    """Positions by the ``depth`` bytes that follow them: a few at a time, for as long as they are equal."""
     at = at.copy()
-    tied, group = np.arange(len(at)), np.zeros(len(at), np.int64)
-    for o in range(0, depth, 16):
-        if not len(tied):
-            break
+    tied, group = np.arange(len(at)), np.zeros(len(at), np.uint64)
+    done = 0
+    while done < depth and len(tied):
         own = at[tied]
-        high, low = words_at(text, own + o, True), words_at(text, own + o + 8, True)
-        order = np.lexsort((low, high, group) if o else (low, high))
-        high, low, group = high[order], low[order], group[order]
+        key = words_at(text, own + done, True)
+        size = 8
+        if done:  # one number holds the group and as many of the next bytes as fit beside it
+            size = (64 - max(int(group[-1]).bit_length(), 1)) // 8
+            key = key >> np.uint64(64 - 8 * size) | group << np.uint64(8 * size)
+        order = np.argsort(key)
+        key = key[order]
         at[tied] = own[order]
-        new = np.concatenate(([True], (high[1:] != high[:-1]) | (low[1:] != low[:-1]) | (group[1:] != group[:-1])))
-        single = new & np.append(new[1:], True)
-        tied, group = tied[~single], np.cumsum(new)[~single]
+        new = np.append(True, key[1:] != key[:-1])
+        several = ~(new & np.append(new[1:], True))
+        tied, group = tied[several], np.cumsum(new[several], dtype=np.uint64) - np.uint64(1)
+        done += size
     return at
 
 

@@ -28,6 +28,7 @@ RESULTS = "spans array<struct<start:bigint,end:bigint>>, kept binary"
 _SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 _GRAM = 16
 _PIECE = 1 << 20
+_STEP = 1 << 15  # strings hashed at once, so that they fit a processor's cache
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_bytes: int = 50,
@@ -48,10 +49,15 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     def anchors(group: pa.Table) -> pa.Table:
         block = group.column("block")[0].as_py()
-        found = [np.unique(keys) for data in B.texts(group)
-                 for keys in [np.concatenate([k for _, _, k in anchor_runs(data, min_bytes)] or [np.empty(0, "u8")])]]
-        keys, count = np.unique(np.concatenate(found) & ~np.uint64(1), return_counts=True)
-        return B.table(B.pack(keys | (count > 1), block, n))
+        starts, _, keys, doc = anchor_runs(*_joined(B.texts(group)), min_bytes)
+        keys &= ~np.uint64(1)
+        order = np.argsort(keys)
+        keys, doc = keys[order], doc[order]
+        heads = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.empty(0, np.int64)
+        if not len(heads):
+            return B.table([])
+        several = np.minimum.reduceat(doc, heads) < np.maximum.reduceat(doc, heads)
+        return B.table(B.pack(keys[heads] | several, block, n))
 
     def shared(group: pa.Table) -> pa.Table:
         return B.table(B.answer_shared(group))
@@ -95,24 +101,71 @@ def _whole_characters(data: bytes, chosen: np.ndarray) -> np.ndarray:
     return np.repeat(np.logical_or.reduceat(chosen, starts), np.diff(starts, append=len(data)))
 
 
-def anchor_runs(data: bytes, min_bytes: int):
-    """Yield starts, lengths and anchors of runs of string starts that have one anchor."""
-    grams = min_bytes - _GRAM + 1
-    for base in range(0, len(data) - min_bytes + 1, _PIECE):
-        count = min(len(data) - base, _PIECE + min_bytes - 1) - _GRAM + 1
-        low, high = (np.ndarray((count,), "<u8", data, base + o, (1,)) for o in (0, 8))
-        h = low * np.uint64(0x9E3779B97F4A7C15)
-        h = (h ^ (h >> np.uint64(29))) * np.uint64(0x165667B19E3779F9) + high * np.uint64(0xC2B2AE3D27D4EB4F)
-        h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        h ^= h >> np.uint64(29)
-        step = 1
-        while step * 2 <= grams:
-            h = np.minimum(h[:-step], h[step:])
-            step *= 2
-        if step < grams:
-            h = np.minimum(h[:step - grams], h[grams - step:])
-        starts = np.concatenate(([0], np.flatnonzero(h[1:] != h[:-1]) + 1))
-        yield starts + base, np.diff(starts, append=len(h)), B.spread(h[starts])
+def _joined(datas: list[bytes]) -> tuple[bytes, np.ndarray]:
+    """All texts of a block as one, and where each starts; the last number is the end."""
+    return b"".join(datas), np.cumsum([0, *map(len, datas)])
+
+
+def anchor_runs(text: bytes, bounds: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, lengths, anchors and document numbers of runs of string starts that have one anchor.
+
+    ``bounds`` says where documents start in ``text``.  No string reaches into the next document.
+    """
+    windows = np.maximum(np.diff(bounds) - min_bytes + 1, 0)
+    # A long document is cut into parts, so that no run is longer than one of them.
+    parts = -(-windows // _PIECE)
+    doc = np.repeat(np.arange(len(windows)), parts)
+    first = bounds[doc] + (np.arange(len(doc)) - np.repeat(np.cumsum(parts) - parts, parts)) * _PIECE
+    last = np.minimum(first + _PIECE, bounds[doc] + windows[doc])
+    starts, anchors = [np.empty(0, np.int64)], [np.empty(0, "u8")]
+    for base in range(0, len(text) - min_bytes + 1, _STEP):
+        h = _anchors(text, base, min(_STEP, len(text) - min_bytes + 1 - base), min_bytes - _GRAM + 1)
+        new = np.append(True, h[1:] != h[:-1])
+        a, b = np.searchsorted(first, (base, base + len(h)))
+        new[first[a:b] - base] = True
+        a, b = np.searchsorted(last, (base, base + len(h)))
+        new[last[a:b] - base] = True
+        at = np.flatnonzero(new)
+        starts.append(at + base)
+        anchors.append(h[at])
+    starts, anchors = np.concatenate(starts), np.concatenate(anchors)
+    part = np.searchsorted(first, starts, side="right") - 1
+    inside = (part >= 0) & (starts < last[part]) if len(first) else np.zeros(len(starts), bool)
+    lengths = np.diff(starts, append=max(len(text) - min_bytes + 1, 0))
+    starts, lengths, anchors, part = starts[inside], lengths[inside], anchors[inside], part[inside]
+    # Steps end anywhere: what they cut apart is one run.
+    new = np.append(True, (anchors[1:] != anchors[:-1]) | (part[1:] != part[:-1]))[:len(starts)]
+    heads = np.flatnonzero(new)
+    lengths = np.add.reduceat(lengths, heads) if len(heads) else lengths
+    return starts[heads], lengths, B.spread(anchors[heads]), doc[part[heads]]
+
+
+def _anchors(text: bytes, base: int, count: int, grams: int) -> np.ndarray:
+    """For ``count`` string starts from ``base`` on, the smallest hash of the ``grams`` short grams from there."""
+    words = np.ndarray((count + grams + 7,), "<u8", text, base, (1,)).copy()
+    h = words[:-8] * np.uint64(0x9E3779B97F4A7C15)
+    h ^= h >> np.uint64(29)
+    h *= np.uint64(0x165667B19E3779F9)
+    h += words[8:] * np.uint64(0xC2B2AE3D27D4EB4F)
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    h ^= h >> np.uint64(29)
+    step = 1
+    while step * 2 <= grams:
+        h = np.minimum(h[:-step], h[step:])
+        step *= 2
+    return np.minimum(h[:step - grams], h[grams - step:]) if step < grams else h
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All numbers of several ranges, one range after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
+def _numbered(texts: list[bytes], numbers: dict[bytes, int]) -> np.ndarray:
+    """The number of each text; new ones get the next numbers."""
+    return np.array([numbers.setdefault(x, len(numbers)) for x in texts], np.int64)
 
 
 class _Stretches:
@@ -121,34 +174,36 @@ class _Stretches:
     def __init__(self, datas: list[bytes], ids: np.ndarray, answers: pa.Table, min_bytes: int, buckets: int):
         known = np.unique(np.concatenate([np.empty(0, "u8"), *map(B.array, answers.column("keys").to_pylist())]))
         self.ids, self.min_bytes = ids, min_bytes
-        self.sizes, self.spots = [], []
+        text, self.bounds = _joined(datas if len(known) else [])
+        starts, lengths, keys, doc = anchor_runs(text, self.bounds, min_bytes)
+        keys &= ~np.uint64(1)
+        order = np.argsort(keys)  # sorted keys are looked up much faster
+        hit = np.zeros(len(keys), bool)
+        if len(known):
+            hit[order] = known[np.minimum(np.searchsorted(known, keys[order]), len(known) - 1)] == keys[order]
+        self.at, self.doc, keys = starts[hit], doc[hit], keys[hit]
+        ends = self.at + lengths[hit] + (min_bytes - 1)
         numbers: dict[bytes, int] = {}
-        owners: list[int] = []
-        self.smallest: list[int] = []
-        for i, data in enumerate(datas):
-            self.sizes.append(len(data))
-            for starts, lengths, keys in anchor_runs(data, min_bytes) if len(known) else ():
-                keys = keys & ~np.uint64(1)
-                hit = known[np.minimum(np.searchsorted(known, keys), len(known) - 1)] == keys
-                ends = starts[hit] + lengths[hit] + (min_bytes - 1)
-                for a, b, owner in zip(starts[hit].tolist(), ends.tolist(), B.bucket_of(keys[hit], buckets).tolist()):
-                    number = numbers.setdefault(data[a:b], len(owners))
-                    if number == len(owners):
-                        owners.append(owner)
-                        self.smallest.append(int(ids[i]))
-                    self.spots.append((i, a, number))
+        self.number = _numbered([text[a:b] for a, b in zip(self.at.tolist(), ends.tolist())], numbers)
         self.texts = list(numbers)
-        self.order = np.argsort(np.array(owners, np.int64), kind="stable")
-        self.owners = np.array(owners, np.int64)[self.order]
+        # Documents come by id, so that the first place of a text has its smallest.
+        new = np.flatnonzero(np.diff(np.maximum.accumulate(self.number), prepend=-1)) if len(self.number) else self.number
+        self.smallest, self.windows = ids[self.doc[new]], lengths[hit][new]
+        owners = B.bucket_of(keys[new], buckets)
+        self.order = np.argsort(owners, kind="stable")
+        self.owners = owners[self.order]
 
-    def rows(self, block: int):
+    def _by_owner(self):
         cuts = [0, *(np.flatnonzero(np.diff(self.owners)) + 1).tolist(), len(self.owners)]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
-                own = self.order[a:b].tolist()
-                head = np.array([(len(self.texts[k]), self.smallest[k]) for k in own], "<i8")
-                yield {"bucket": int(self.owners[a]), "block": block, "keys": head.tobytes(),
-                       "extra": b"".join(self.texts[k] for k in own)}
+                yield int(self.owners[a]), self.order[a:b]
+
+    def rows(self, block: int):
+        for owner, own in self._by_owner():
+            head = np.stack((self.windows[own] + self.min_bytes - 1, self.smallest[own]), axis=1).astype("<i8")
+            yield {"bucket": owner, "block": block, "keys": head.tobytes(),
+                   "extra": b"".join([self.texts[k] for k in own.tolist()])}
 
     def removed(self, answers: pa.Table) -> dict[int, np.ndarray]:
         """By document, which of its bytes lie in a string that a smaller id holds."""
@@ -156,51 +211,45 @@ class _Stretches:
         for bucket, lengths, values in zip(*(answers.column(c).to_pylist() for c in ("bucket", "keys", "extra"))):
             if bucket >= 0:
                 told[bucket] = np.repeat(B.array(values, "<i8"), B.array(lengths, "<i8"))
-        windows = np.array([len(x) for x in self.texts], np.int64) - self.min_bytes + 1
-        smallest: list[np.ndarray] = [None] * len(self.texts)
-        bounds: list[tuple[int, int]] = [None] * len(self.texts)
-        cuts = [0, *(np.flatnonzero(np.diff(self.owners)) + 1).tolist(), len(self.owners)]
-        for a, b in zip(cuts, cuts[1:]):
-            if b > a:
-                own, values = self.order[a:b], told[int(self.owners[a])]
-                ends = np.cumsum(windows[own])
-                starts = ends - windows[own]
-                low, high = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
-                for k, s, e, x, y in zip(own.tolist(), starts.tolist(), ends.tolist(), low.tolist(), high.tolist()):
-                    smallest[k], bounds[k] = values[s:e], (x, y)
-        found: dict[int, np.ndarray] = {}
-        for i, at, k in self.spots:
-            own, (low, high) = self.ids[i], bounds[k]
-            if low < own:
-                if i not in found:
-                    found[i] = np.zeros(self.sizes[i], bool)
-                mask = found[i]
-                if high < own:
-                    mask[at:at + len(self.texts[k])] = True
-                else:
-                    for s in np.flatnonzero(smallest[k] < own).tolist():
-                        mask[at + s:at + s + self.min_bytes] = True
-        return found
+        if not told:
+            return {}
+        values = np.concatenate([told.pop(owner) for owner, _ in self._by_owner()])
+        windows = self.windows[self.order]
+        starts = np.cumsum(windows) - windows
+        first, low, high = (np.empty(len(windows), np.int64) for _ in range(3))
+        first[self.order] = starts
+        low[self.order], high[self.order] = np.minimum.reduceat(values, starts), np.maximum.reduceat(values, starts)
+
+        # Where removed strings begin and end; a byte is removed while more have begun than ended.
+        change = np.zeros(self.bounds[-1] + 1, np.int32)
+        own, k = self.ids[self.doc], self.number
+        whole = high[k] < own
+        np.add.at(change, self.at[whole], 1)
+        np.add.at(change, self.at[whole] + self.windows[k[whole]] + self.min_bytes - 1, -1)
+        partly = np.flatnonzero((low[k] < own) & ~whole)
+        for some in np.array_split(partly, self.windows[k[partly]].sum() // _PIECE + 1):
+            many = self.windows[k[some]]
+            begun = _ranges(self.at[some], many)[values[_ranges(first[k[some]], many)] < np.repeat(own[some], many)]
+            np.add.at(change, begun, 1)
+            np.add.at(change, begun + self.min_bytes, -1)
+        gone = np.cumsum(change[:-1], dtype=np.int32) > 0
+        return {i: gone[self.bounds[i]:self.bounds[i + 1]] for i in np.unique(self.doc[low[k] < own]).tolist()}
 
 
 def _compare(group: pa.Table, min_bytes: int):
     """For each string start that blocks sent, the smallest id of a document that holds the string."""
     numbers: dict[bytes, int] = {}
-    least: list[int] = []
-    sent = []
+    sent, docs = [], []
     for block, head, text in zip(*(group.column(c).to_pylist() for c in ("block", "keys", "extra"))):
-        own, at = [], 0
-        for size, doc in B.array(head, "<i8").reshape(-1, 2).tolist():
-            k = numbers.setdefault(text[at:at + size], len(least))
-            at += size
-            if k == len(least):
-                least.append(doc)
-            elif doc < least[k]:
-                least[k] = doc
-            own.append(k)
-        sent.append((block, own))
+        size, doc = B.array(head, "<i8").reshape(-1, 2).T
+        ends = np.cumsum(size)
+        sent.append((block, _numbered([text[a:b] for a, b in zip((ends - size).tolist(), ends.tolist())], numbers)))
+        docs.append(doc)
+    least = np.full(len(numbers), np.iinfo(np.int64).max)
+    np.minimum.at(least, np.concatenate([own for _, own in sent]), np.concatenate(docs))
     sizes = np.array([len(x) for x in numbers], np.int64)
     text = np.frombuffer(b"".join(numbers), np.uint8)
+    del numbers
     windows = sizes - min_bytes + 1
     ends = np.cumsum(sizes)
     edges = np.zeros(len(text) + 1, np.int8)
@@ -209,14 +258,12 @@ def _compare(group: pa.Table, min_bytes: int):
     wanted = np.cumsum(edges[:-1], dtype=np.int8).astype(bool)
     order = suffix_array(text, wanted, min_bytes)
     heads = np.flatnonzero(common_prefixes(text, order, min_bytes) < min_bytes)
-    smallest = np.minimum.reduceat(np.repeat(np.array(least, np.int64), sizes)[order], heads)
+    smallest = np.minimum.reduceat(np.repeat(least, sizes)[order], heads)
     value = np.zeros(len(text), np.int64)
     value[order] = np.repeat(smallest, np.diff(heads, append=len(order)))
     bucket = group.column("bucket")[0].as_py()
-    starts = (ends - sizes).tolist()
-    counts = windows.tolist()
     for block, own in sent:
-        values = np.concatenate([value[starts[k]:starts[k] + counts[k]] for k in own])
+        values = value[_ranges((ends - sizes)[own], windows[own])]
         cuts = np.concatenate(([0], np.flatnonzero(np.diff(values)) + 1))
         yield {"bucket": bucket, "block": block, "extra": values[cuts].astype("<i8").tobytes(),
                "keys": np.diff(cuts, append=len(values)).astype("<i8").tobytes()}

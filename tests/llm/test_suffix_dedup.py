@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aerofeed.llm.blocks import id_blocks
 from aerofeed.llm.suffix_array import common_prefixes, suffix_array
-from aerofeed.llm.suffix_dedup import remove_repeats
+from aerofeed.llm.suffix_dedup import anchor_runs, remove_repeats
 
 
 @pytest.mark.parametrize("letters", ["ab", "abcdefgh", "a"])
@@ -97,3 +97,15 @@ def test_blocks_are_cut_by_bytes(spark):
     assert max(sizes) <= 2 * sum(sizes) / 8 + 200_000 and len(sizes) > 4
     order = texts.groupBy("block").agg(F.min("id"), F.max("id")).orderBy("block").collect()
     assert all(a[2] < b[1] for a, b in zip(order, order[1:]))
+
+
+def test_texts_of_a_block_are_searched_at_once():
+    texts = [(t or "").encode() for _, t in made_up_rows()] + [b"long " * 300_000]
+    bounds = np.cumsum([0, *map(len, texts)])
+    starts, lengths, anchors, doc = anchor_runs(b"".join(texts), bounds, 50)
+    assert lengths.max() <= 1 << 20
+    for i, text in enumerate(texts):
+        alone = anchor_runs(text, np.array([0, len(text)]), 50)
+        assert (starts[doc == i] - bounds[i]).tolist() == alone[0].tolist()
+        assert lengths[doc == i].tolist() == alone[1].tolist() and anchors[doc == i].tolist() == alone[2].tolist()
+        assert lengths[doc == i].sum() == max(len(text) - 49, 0)
