@@ -13,33 +13,36 @@ from aerofeed import schemas as S
 #: Documents to write, and ids of documents to take back.
 CHANGES = T.StructType([*S.DOCUMENT_SCHEMA.fields, T.StructField("removed", T.BooleanType())])
 
+_NOTHING = dict.fromkeys(S.DOCUMENT_SCHEMA.names)
+
 
 class FirstReports(StatefulProcessor):
-    """Per aircraft and hour, keeps which message stands for each report time.
+    """Per hour and group of aircraft, keeps which message stands for each aircraft's report time.
 
     The message with the smallest partition and offset does.  If it arrives after another one, the
     other's document is taken back.
     """
 
     def init(self, handle) -> None:
-        self.seen = handle.getValueState("seen", "updated array<bigint>, doc_id array<string>")
+        self.seen = handle.getValueState("seen", "hex array<string>, updated array<bigint>, doc_id array<string>")
 
     def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
-        best: dict[int, Row] = {}
+        best: dict[tuple[str, int], tuple[tuple[int, int], Row]] = {}
         for row in rows:
-            known = best.get(row["updated"])
-            if known is None or _place(row["doc_id"]) < _place(known["doc_id"]):
-                best[row["updated"]] = row
-        seen = dict(zip(*self.seen.get() or ((), ())))
-        for updated, row in best.items():
-            old = seen.get(updated)
-            if old is not None and _place(old) <= _place(row["doc_id"]):
+            report, place = (row["hex_n"], row["updated"]), _place(row["doc_id"])
+            if report not in best or place < best[report][0]:
+                best[report] = place, row
+        codes, times, ids = self.seen.get() or ((), (), ())
+        seen = dict(zip(zip(codes, times), ids))
+        for report, (place, row) in best.items():
+            old = seen.get(report)
+            if old is not None and _place(old) <= place:
                 continue
             if old is not None:
-                yield Row(**dict.fromkeys(S.DOCUMENT_SCHEMA.names) | {"doc_id": old, "removed": True})
+                yield Row(**_NOTHING | {"doc_id": old, "removed": True})
             yield Row(**{name: row[name] for name in S.DOCUMENT_SCHEMA.names}, removed=False)
-            seen[updated] = row["doc_id"]
-        self.seen.update((list(seen), list(seen.values())))
+            seen[report] = row["doc_id"]
+        self.seen.update(([code for code, _ in seen], [time for _, time in seen], list(seen.values())))
 
     def close(self) -> None:
         pass

@@ -36,6 +36,9 @@ from aerofeed.streaming.seen import first_seen, use_state_variables
 
 TRIGGER_INTERVAL = "30 seconds"
 
+#: Groups of aircraft that share a state row for each hour of first reports.
+AIRCRAFT_GROUPS = 256
+
 
 def spread(messages: DataFrame, partitions: int | None) -> DataFrame:
     """Hash-distribute messages by position before parsing, when the source gives too few splits.
@@ -134,8 +137,10 @@ def first_report_updates(messages: DataFrame) -> DataFrame:
     """One document per aircraft and report time, from the message with the smallest (partition, offset)."""
     use_state_variables(messages.sparkSession)
     acc = accepted_stream(messages).filter(F.col("updated").isNotNull() & F.col("hex_n").isNotNull())
-    rows = acc.select("hex_n", F.floor(F.col("updated") / 3600).alias("_hour"), *S.DOCUMENT_SCHEMA.names)
-    return rows.groupBy("hex_n", "_hour").transformWithState(
+    # Each group costs calls to the state store, so aircraft share groups.
+    rows = acc.select("hex_n", F.floor(F.col("updated") / 3600).alias("_hour"),
+                      F.pmod(F.xxhash64("hex_n"), F.lit(AIRCRAFT_GROUPS)).alias("_aircraft"), *S.DOCUMENT_SCHEMA.names)
+    return rows.groupBy("_hour", "_aircraft").transformWithState(
         FirstReports(), outputStructType=CHANGES, outputMode="Update", timeMode="None")
 
 

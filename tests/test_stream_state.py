@@ -101,6 +101,14 @@ def test_first_reports_are_documents_of_the_index(spark, topic, tmp_path):
     assert catch_up((8, "A", 10), (3, "A", 10), (9, "B", 10)) == [("t-0-3", 10, 3.0), ("t-0-7", 5000, 7.0), ("t-0-9", 10, 9.0)]
 
 
+def test_aircraft_share_the_state_of_first_reports(spark, topic, tmp_path):
+    out = str(tmp_path / "shared")
+    ST.start_report_index(topic(*[(i, f"A{i}", 10) for i in range(300)]), out, ONCE).awaitTermination()
+    assert read_documents(spark, f"{out}/index").count() == 300
+    state = spark.read.format("statestore").option("stateVarName", "seen").load(f"{out}/checkpoint")
+    assert state.count() <= ST.AIRCRAFT_GROUPS < 300
+
+
 def test_emergencies_equal_plain_grouping(spark, sf001, odd):
     for folder in sf001, odd:
         found = {}
