@@ -137,7 +137,8 @@ def _item_windows(items: DataFrame, counts: np.ndarray, window: int) -> DataFram
                     kept = often[starts + at] > 0
                     starts, at = starts[kept], at[kept]
                     yield pa.RecordBatch.from_pydict({
-                        "item": [item] * len(at), "passage": [b" ".join(own[k:k + size]) for k in starts.tolist()],
+                        "item": pa.array([item] * len(at), pa.string()),
+                        "passage": pa.array([b" ".join(own[k:k + size]) for k in starts.tolist()], pa.binary()),
                         "size": np.full(len(at), size, np.int32), "sign": _sign(h, starts, size).view(np.int64),
                         "word": h[starts + at].view(np.int64), "at": at.astype(np.int32)})
         return_memory()
