Judge messages with code that the JVM can compile

Symptom: stream_flight_legs spends most of its JVM time on judging messages; so do all jobs that validate messages.
Evidence: Generated methods had 14,562 and 15,640 bytes, and the JVM only interprets methods above 8,000. Each of the 20 fields was also searched for in the record on its own.
Fix: Take all fields from the parsed record in one pass, and check their types joined as one text. The largest method now has 5,987 bytes.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1653 -> 1228 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.41 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6641 -> 3289 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.46 GB, longest task 81 -> 67 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1650 -> 1199 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.41 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -80,28 +80,51 @@ def kind_is_null(k: Column) -> Column:
     return k == "VOID"
 
 
-#: SQL conditions on a field's type name (``{k}`` is the column holding it).
+#: SQL condition on the type name in column ``k``.
 _NUMBER_SQL = "({k} IN ('BIGINT', 'DOUBLE', 'FLOAT') OR {k} LIKE 'DECIMAL%')"
-_ALLOWED_SQL = {
-    "number": "({k} = 'VOID' OR " + _NUMBER_SQL + ")",
-    "integer": "({k} = 'VOID' OR {k} = 'BIGINT')",
-    "text": "({k} = 'VOID' OR {k} = 'STRING' OR " + _NUMBER_SQL + ")",
-}
 
+#: Patterns of type names: of a number, and of what a kind of field may hold (JSON null is ``VOID``).
+_NUMBER = "BIGINT|DOUBLE|FLOAT|DECIMAL[^ ]*"
+_TEXT_FIELD, _NUMBER_FIELD, _INTEGER_FIELD = f"(?:VOID|STRING|{_NUMBER})", f"(?:VOID|{_NUMBER})", "(?:VOID|BIGINT)"
 
-def kind_allowed_sql(name: str, k: str) -> str:
-    """SQL condition: a non-absent field of type name ``k`` is acceptable for record field ``name``.
+
+def fields_sql(rec: str) -> str:
+    """SQL for a struct of the record fields of VARIANT column ``rec``, each as VARIANT (NULL when absent)."""
+    return f"try_variant_get({rec}, '$', 'struct<{', '.join(f'{f}: variant' for f in S.RECORD_FIELDS)}>')"
+
+
+def record_sql(rec: str) -> str:
+    """SQL for a struct of the record fields of VARIANT column ``rec`` as their document types."""
+    return f"try_variant_get({rec}, '$', '{S.RECORD_SCHEMA.simpleString()}')"
+
+
+def kinds_sql(fields: str) -> str:
+    """SQL for the type names of a :func:`fields_sql` struct as one text, or NULL if a field is absent.
+
+    Text fields come first, then the numbers, then the integers.
+    """
+    names = (*S.STRING_FIELDS, *S.NUMBER_FIELDS, *S.INTEGER_FIELDS)
+    return f"concat({', \' \', '.join(f'schema_of_variant({fields}.{f})' for f in names)})"
+
+
+def kinds_allowed_sql(kinds: str) -> str:
+    """SQL condition: every type name in the text ``kinds`` is acceptable for its record field.
 
     Numbers for position and motion, an integer token for ``updated``, text or a number
-    for the codes; JSON null (``VOID``) always passes.
+    for the codes; JSON null always passes.
     """
-    if name in S.NUMBER_FIELDS:
-        form = "number"
-    elif name in S.INTEGER_FIELDS:
-        form = "integer"
-    else:
-        form = "text"
-    return _ALLOWED_SQL[form].format(k=k)
+    fields = [_TEXT_FIELD] * len(S.STRING_FIELDS) + [_NUMBER_FIELD] * len(S.NUMBER_FIELDS) + [_INTEGER_FIELD] * len(S.INTEGER_FIELDS)
+    return f"({kinds} RLIKE '^{' '.join(fields)}$')"
+
+
+def number_in_text_sql(kinds: str) -> str:
+    """SQL condition: of acceptable type names in the text ``kinds``, one says that a text field holds a number."""
+    return f"({kinds} RLIKE '^(?:(?:VOID|STRING) ){{0,{len(S.STRING_FIELDS) - 1}}}(?:{_NUMBER}) ')"
+
+
+def is_number_sql(value: str) -> str:
+    """SQL condition: VARIANT ``value`` holds a number."""
+    return f"(schema_of_variant({value}) RLIKE '^(?:{_NUMBER})$')"
 
 
 def kind_sql(rec: str, name: str) -> str:
@@ -109,9 +132,9 @@ def kind_sql(rec: str, name: str) -> str:
     return f"schema_of_variant(variant_get({rec}, '$.{name}', 'variant'))"
 
 
-def typed_field_sql(rec: str, name: str) -> str:
-    """SQL for field ``name`` of VARIANT column ``rec`` as its document type."""
-    return f"try_variant_get({rec}, '$.{name}', '{S.field_type(name).simpleString()}')"
+def as_double_sql(value: str) -> str:
+    """SQL for VARIANT ``value`` as a double, or NULL if it is none."""
+    return f"try_variant_get({value}, '$', 'double')"
 
 
 def is_object(v: Column) -> Column:
