Flight legs: one timer for each aircraft instead of one for each open leg

Symptom: stream_flight_legs calls Python and the state store again and again to close the legs of one aircraft.
Evidence: Every open leg had a timer, though the first that expires closes all legs that are due. The stage that handles timers took 30 s of task time without reading a row.
Fix: Register only the timer of the open leg that closes first; when it expires, the next one is set.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1653 -> 1228 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.41 GB, longest task 38 -> 35 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 6641 -> 3289 s, shuffle 0.63 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 2.85 -> 2.46 GB, longest task 81 -> 67 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1650 -> 1199 s, shuffle 0.11 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 0.41 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -53,7 +53,7 @@ class FlightLegs(StatefulProcessor):
     def _write(self, aircraft: str, points: list[Leg], clock) -> Iterator[Row]:
         before = list(zip(*self.legs.get() or ()))
         now = clock.getCurrentWatermarkInMs() // 1000
-        after, starts = [], set()
+        after, starts, open_ends = [], set(), []
         for start, end, reports, written in joined(before + points, self.gap):
             closed = end + self.gap < now
             if closed:
@@ -61,8 +61,10 @@ class FlightLegs(StatefulProcessor):
                 if not written:
                     yield Row(hex=aircraft, start_updated=start, end_updated=end, reports=reports, removed=False)
             else:
-                self.handle.registerTimer((end + self.gap + 1) * 1000)
+                open_ends.append(end)
             after.append((start, end, reports, closed))
+        if open_ends:  # one timer is enough: when it expires, all legs are looked at again
+            self.handle.registerTimer((min(open_ends) + self.gap + 1) * 1000)
         for start, end, reports, written in before:
             if written and start not in starts:
                 yield Row(hex=aircraft, start_updated=start, end_updated=end, reports=reports, removed=True)

@@ -83,6 +83,15 @@ def test_a_leg_is_written_once_closed_and_mended_by_late_reports(spark, topic, t
     assert closed == [("A1", 500, 5000, 5), ("B2", 2100, 7400, 4), ("C3", 9000, 9100, 2)]
 
 
+def test_an_aircraft_with_many_open_legs_has_one_timer(spark, topic, tmp_path):
+    out = str(tmp_path / "timers")
+    updates = ST.flight_leg_updates(topic(*[(i, "A1", 10_000 * i) for i in range(5)]), gap=1800, lateness="10 days")
+    ST.start_upserts(updates, out, ONCE).awaitTermination()
+    assert rows(ST.legs_table(spark, out)) == [("A1", 10_000 * i, 10_000 * i, 1) for i in range(5)]
+    timers = spark.read.format("statestore").option("readRegisteredTimers", True).load(f"{out}/checkpoint")
+    assert [t.expiration_timestamp_ms for t in timers.collect()] == [1_801_000]
+
+
 def test_copies_count_once_across_restarts(spark, topic, tmp_path):
     out = str(tmp_path / "counts")
     for reports in [(5, "A", 10), (6, "A", 10), (5, "A", 10)], [(6, "A", 10), (4, "B", 10), (200_000, "A", 10)], [(4, "B", 10)]:
