Backfill: scan the judged messages once for each table

Symptom: index_backfill judges a part of the messages twice.
Evidence: Each table was written from a union of documents and removal marks, which scanned the cached messages twice. Both scans filled the cache at the same time, so 112,986 of 450,000 rows were judged again.
Fix: Documents and removal marks, and likewise rejects and their marks, come from one scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1067 -> 883 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 11.84 -> 5.50 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 218 -> 218 MB; at 6 GB of input CPU 4461 -> 3670 s, shuffle 8.29 -> 8.31 GB, spill 0.00 -> 0.00 GB, read 90.82 -> 29.71 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1069 -> 941 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 11.85 -> 5.50 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 218 -> 218 MB.

@@ -161,16 +161,32 @@ def project_documents(df: DataFrame, id_col: Column | str, fields: Iterable[str]
     return df.select(id_c.alias("doc_id"), *keep, *fields)
 
 
-def message_documents(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Documents of the accepted rows of a classified message frame, keyed by message id."""
-    return project_documents(df.filter(F.col("outcome") == S.ACCEPTED), message_doc_id(), keep=keep)
+def message_documents(df: DataFrame, keep: Sequence[str] = (), removals: bool = False) -> DataFrame:
+    """Documents of the accepted rows of a classified message frame, keyed by message id.
 
+    With ``removals``, each rejected row gives its id marked ``removed``, which takes away a document
+    that an earlier run stored for the message.
+    """
+    accepted = F.col("outcome") == S.ACCEPTED
+    if removals:
+        df, keep = df.withColumn("removed", F.when(~accepted, True)), (*keep, "removed")
+    else:
+        df = df.filter(accepted)
+    return project_documents(df, message_doc_id(), keep=keep)
 
-def quarantine(df: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset", "timestamp")) -> DataFrame:
-    """Rejected rows of a classified frame with their reason and unchanged payload."""
-    return df.filter(F.col("outcome") != S.ACCEPTED).select(
-        *keep, F.col("outcome").alias("reason"), "value"
-    )
+
+def quarantine(df: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset", "timestamp"),
+               removals: bool = False) -> DataFrame:
+    """Rejected rows of a classified frame with their reason and unchanged payload.
+
+    With ``removals``, each accepted row gives its ``keep`` columns marked ``removed``, which takes
+    away what an earlier run stored for the message.
+    """
+    rejected = F.col("outcome") != S.ACCEPTED
+    if removals:
+        return df.select(*keep, F.when(rejected, F.col("outcome")).alias("reason"),
+                         F.when(rejected, F.col("value")).alias("value"), F.when(~rejected, True).alias("removed"))
+    return df.filter(rejected).select(*keep, F.col("outcome").alias("reason"), "value")
 
 
 # --------------------------------------------------------------------------- snapshots

@@ -68,6 +68,16 @@ def test_the_newest_write_of_a_document_counts(spark, tmp_path):
     assert {r.offset for r in I.read_quarantine(spark, quarantine).collect()} == {1, 3}
 
 
+def test_replacing_scans_the_judged_messages_once_for_each_table(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(I, "write_part", lambda df, path, part: plans.append(
+        df._jdf.queryExecution().optimizedPlan().toString()))
+    judged = R.classify_messages(landed(spark, [(0, json.dumps(RECORD)), (1, "{}"), (2, None)])).persist()
+    X.write_judged(judged, str(tmp_path / "index"), str(tmp_path / "quarantine"), "a", replace=True)
+    judged.unpersist()
+    assert [plan.count("InMemoryRelation") for plan in plans] == [1, 1]
+
+
 def test_documents_can_go_to_a_search_server(spark, tmp_path):
     """The HTTP client is replaced by one that writes each request to a file."""
     source, sent = str(tmp_path / "topic"), str(tmp_path / "sent")
